@@ -1,6 +1,6 @@
 """Column → Column building blocks, all built-in Spark expressions (no Python UDFs)."""
 
-from gridlens.functions.geo import utm_to_latlon
+from gridlens.functions.geo import add_latlon, utm_to_latlon
 from gridlens.functions.numbers import to_whole_number
 from gridlens.functions.text import (
     classify_keywords,
@@ -13,6 +13,7 @@ from gridlens.functions.text import (
 from gridlens.functions.time import days_before, parse_year_first, ts_literal
 
 __all__ = [
+    "add_latlon",
     "classify_keywords",
     "concat_label",
     "days_before",

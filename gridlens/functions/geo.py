@@ -61,9 +61,30 @@ def utm_to_latlon(easting: Column, northing: Column, zone: int, south: bool) ->
     return F.when(both, latitude), F.when(both, longitude)
 
 
-def latlon_columns(df, easting: str, northing: str, zone: int, south: bool):
-    """Add `latitude` and `longitude` columns computed from two UTM columns."""
-    lat, lon = utm_to_latlon(F.col(easting), F.col(northing), zone, south)
-    return df.withColumn("latitude", lat).withColumn("longitude", lon)
-
+def add_latlon(df, easting: str, northing: str, zone: int, south: bool,
+               latitude: str = "latitude", longitude: str = "longitude"):
+    """Add latitude and longitude columns computed from two UTM columns.
 
+    Same series as `utm_to_latlon`, staged through intermediate columns: each intermediate is
+    computed once per row and the generated code stays small.
+    """
+    big_a, beta, delta = _series_coefficients()
+    lon0 = 6.0 * zone - 183.0
+    n0 = UTM_FALSE_NORTHING_SOUTH if south else 0.0
+    xi, eta = F.col("__utm_xi"), F.col("__utm_eta")
+    out = df.withColumn("__utm_xi", (F.col(northing) - F.lit(n0)) / F.lit(UTM_K0 * big_a)).withColumn(
+        "__utm_eta", (F.col(easting) - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_K0 * big_a))
+    xi_p, eta_p = xi, eta
+    for j, b in enumerate(beta, start=1):
+        xi_p = xi_p - F.lit(b) * F.sin(xi * (2 * j)) * F.cosh(eta * (2 * j))
+        eta_p = eta_p - F.lit(b) * F.cos(xi * (2 * j)) * F.sinh(eta * (2 * j))
+    out = out.withColumn("__utm_xi_p", xi_p).withColumn("__utm_eta_p", eta_p)
+    out = out.withColumn("__utm_chi", F.asin(F.sin(F.col("__utm_xi_p")) / F.cosh(F.col("__utm_eta_p"))))
+    chi = F.col("__utm_chi")
+    phi = chi
+    for j, d in enumerate(delta, start=1):
+        phi = phi + F.lit(d) * F.sin(chi * (2 * j))
+    both = F.col(easting).isNotNull() & F.col(northing).isNotNull()
+    lon = F.lit(lon0) + F.degrees(F.atan2(F.sinh(F.col("__utm_eta_p")), F.cos(F.col("__utm_xi_p"))))
+    out = out.withColumn(latitude, F.when(both, F.degrees(phi))).withColumn(longitude, F.when(both, lon))
+    return out.drop("__utm_xi", "__utm_eta", "__utm_xi_p", "__utm_eta_p", "__utm_chi")

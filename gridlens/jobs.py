@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
-from gridlens.functions.geo import utm_to_latlon
+from gridlens.functions.geo import add_latlon
 from gridlens.functions.text import has_prefix, login_number
 from gridlens.operators.joins import left_join
 from gridlens.operators.windows import global_rank, keep_repeated
@@ -183,9 +183,8 @@ def approx_impact_quantiles(spark: SparkSession, base_dir: str, cfg: ReportConfi
 
 def pole_latlon(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each pole's UTM coordinates as WGS84 latitude and longitude."""
-    poles = _t(spark, base_dir)["poles"]
-    lat, lon = utm_to_latlon(F.col("easting"), F.col("northing"), cfg.utm_zone, cfg.utm_south)
-    return poles.select("pole_id", "easting", "northing", lat.alias("latitude"), lon.alias("longitude"))
+    poles = _t(spark, base_dir)["poles"].select("pole_id", "easting", "northing")
+    return add_latlon(poles, "easting", "northing", cfg.utm_zone, cfg.utm_south)
 
 
 def active_pole_coordinates(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

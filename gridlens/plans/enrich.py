@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
-from gridlens.functions.geo import utm_to_latlon
+from gridlens.functions.geo import add_latlon
 from gridlens.functions.numbers import to_whole_number
 from gridlens.functions.text import (
     classify_keywords,
@@ -101,5 +101,4 @@ def classify_requests(df: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, text: s
 def geolocate(df: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, easting: str = "easting",
               northing: str = "northing") -> DataFrame:
     """Replace UTM coordinates with latitude and longitude; null coordinates give null."""
-    lat, lon = utm_to_latlon(F.col(easting), F.col(northing), cfg.utm_zone, cfg.utm_south)
-    return df.withColumn("latitude", lat).withColumn("longitude", lon).drop(easting, northing)
+    return add_latlon(df, easting, northing, cfg.utm_zone, cfg.utm_south).drop(easting, northing)

@@ -97,3 +97,13 @@ def test_utm_nulls(spark):
     got = df.select(lat, lon).collect()
     assert got[0] == (None, None) and got[1] == (None, None)
     assert got[2][0] is not None and got[2][1] is not None
+
+
+def test_staged_latlon_matches_anchors(spark):
+    from gridlens.functions import add_latlon
+    df = spark.createDataFrame([(e, n) for e, n, _, _ in ANCHORS] + [(None, 1.0)], "e double, n double")
+    got = add_latlon(df, "e", "n", 22, True).collect()
+    assert got[-1]["latitude"] is None and got[-1]["longitude"] is None
+    for (_, _, la, lo), row in zip(ANCHORS, got):
+        assert abs(row["latitude"] - la) < 1e-8 and abs(row["longitude"] - lo) < 1e-8
+        assert list(row.asDict()) == ["e", "n", "latitude", "longitude"]
