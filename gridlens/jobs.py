@@ -124,11 +124,12 @@ def note_equipment_impact(spark: SparkSession, base_dir: str, cfg: ReportConfig
     return df.select("request_id", "cpu_code", "order_seq", "equipment_id", "net_ci")
 
 
-def repeated_note_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+def repeated_note_descriptions(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every note whose non-empty description occurs in two or more notes, with the count."""
     notes = _t(spark, base_dir)["order_notes"].select("request_id", "cpu_code", "order_seq", "description")
     notes = notes.withColumn("description", extract.empty_as_null("description"))
-    return keep_repeated(notes, "description", "occurrences")
+    return keep_repeated(notes, "description", "occurrences", cfg.hot_key_top, cfg.hot_key_min_rows,
+                         cfg.salt_buckets)
 
 
 # Outages --------------------------------------------------------------------------------------

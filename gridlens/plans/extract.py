@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
 from gridlens.operators.filters import since
-from gridlens.operators.joins import left_join
+from gridlens.operators.joins import hot_keys, left_join, skew_safe_left_join
 from gridlens.operators.windows import latest_per_key
 from gridlens.schemas import EXTRACT_COLUMNS, ORDER_COLUMNS, ORDER_KEY
 
@@ -105,6 +105,19 @@ def consumer_group_names(consumer_groups: DataFrame, group_info: DataFrame) -> D
     return left_join(current_groups(consumer_groups), g, [("group_id", "g_group_id")])
 
 
+def join_by_consumer(df: DataFrame, orders: DataFrame, dims: list[DataFrame],
+                     cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Left-join consumer-keyed dimensions (first column: the consumer id) to `df`.
+
+    One consumer can hold a large share of all orders, so the hot consumers of `orders` (a bounded
+    top-k) and null consumers are spread over several tasks instead of one.
+    """
+    hot = hot_keys(orders, "consumer_id", cfg.hot_key_top, cfg.hot_key_min_rows)
+    for dim in dims:
+        df = skew_safe_left_join(df, dim, "consumer_id", dim.columns[0], hot, cfg.salt_buckets)
+    return df
+
+
 def request_extract(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Reported orders with their eleven lookups, reduced to one row per request.
 
@@ -130,9 +143,8 @@ def request_extract(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONF
     out = left_join(out, loc, [("locality_id", "l_locality_id")])
     places = consumer_locations(t["consumers"], t["poles"], cfg).select(
         F.col("consumer_id").alias("c_consumer_id"), "book_code", "easting", "northing")
-    out = left_join(out, places, [("consumer_id", "c_consumer_id")])
     groups = consumer_group_names(t["consumer_groups"], t["group_info"]).select(
         F.col("consumer_id").alias("g_consumer_id"), "group_id", "group_name")
-    out = left_join(out, groups, [("consumer_id", "g_consumer_id")])
+    out = join_by_consumer(out, reported_orders(t["service_orders"], cfg), [places, groups], cfg)
     out = out.select(*EXTRACT_COLUMNS)
     return latest_per_key(out, ["request_id"], EXTRACT_PRIORITY)

@@ -39,10 +39,11 @@ def service_requests(enriched: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) ->
     return geolocate(enriched, cfg).select(*REPORT_COLUMNS).distinct()
 
 
-def repeated_requests(enriched: DataFrame) -> DataFrame:
+def repeated_requests(enriched: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct enriched rows whose non-null description is shared by another distinct row."""
     distinct_rows = enriched.distinct()
-    return keep_repeated(distinct_rows, "description").select(*REPEATED_COLUMNS)
+    return keep_repeated(distinct_rows, "description", None, cfg.hot_key_top, cfg.hot_key_min_rows,
+                         cfg.salt_buckets).select(*REPEATED_COLUMNS)
 
 
 def service_request_report(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -50,7 +51,7 @@ def service_request_report(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAU
 
 
 def repeated_description_report(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return repeated_requests(enriched_requests(t, cfg))
+    return repeated_requests(enriched_requests(t, cfg), cfg)
 
 
 
@@ -76,7 +77,7 @@ def publish_outputs(spark, tables: Mapping[str, DataFrame], out_dir: str, run_id
     try:
         outputs = {
             "requests": service_requests(enriched, cfg),
-            "repeated_requests": repeated_requests(enriched),
+            "repeated_requests": repeated_requests(enriched, cfg),
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}")

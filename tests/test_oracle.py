@@ -16,3 +16,18 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     base = f"{data_dir}/{folder}"
     fn = getattr(jobs, JOB_NAMES.get(name, name))
     assert compare(fn(spark, base), oracle_queries()[name], base) == []
+
+
+SKEW_SENSITIVE = ["request_extract", "service_request_report", "repeated_description_report",
+                  "repeated_note_descriptions", "repeated_request_descriptions", "critical_group_flags",
+                  "request_geolocation", "note_equipment_impact"]
+
+
+@pytest.mark.parametrize("name", SKEW_SENSITIVE)
+def test_salted_joins_match_reference_sql(spark, data_dir, name):
+    from gridlens.config import DEFAULT_CONFIG
+
+    # Thresholds low enough that the small tables have hot keys, so the salted path runs.
+    cfg = DEFAULT_CONFIG.with_(hot_key_min_rows=20, hot_key_top=4, salt_buckets=3)
+    base = f"{data_dir}/odd"
+    assert compare(getattr(jobs, name)(spark, base, cfg), oracle_queries()[name], base) == []
