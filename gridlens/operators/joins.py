@@ -48,36 +48,35 @@ def fallback_value(preferred: Column, fallback: Column, default: Column, present
     return F.when(present, F.coalesce(preferred, fallback, default))
 
 
-def hot_keys(df: DataFrame, key: str, top: int, min_rows: int) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, top: int, min_rows: int) -> list:
     """The at most `top` most frequent non-null values of `key` having `min_rows` rows or more.
 
-    Computed with a partial aggregate and a top-k, so the result is bounded by `top` rows and can
-    be broadcast.
+    One partial aggregate over the key column and a top-k; the list returned to the driver is
+    bounded by `top` values.
     """
     counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    return counted.where(F.col("__rows") >= min_rows).orderBy(F.col("__rows").desc()).limit(top).select(
-        F.col(key).alias("__hot_key"))
+    rows = counted.where(F.col("__rows") >= min_rows).orderBy(F.col("__rows").desc()).limit(top).collect()
+    return [r[0] for r in rows]
 
 
 def skew_safe_left_join(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
-                        hot: DataFrame | None = None, salts: int = 32) -> DataFrame:
+                        hot: list | None = None, salts: int = 32) -> DataFrame:
     """Left join on one key that stays balanced when a few keys hold a large share of the rows.
 
-    Rows whose key is null (they never match) or is one of the `hot` keys are spread over `salts`
-    sub-keys by a hash of the whole row; the right-hand rows of hot keys are replicated once per
-    sub-key, so a hot key's rows are joined by `salts` tasks instead of one. Other keys join as
-    usual. The result equals `left_join(df, dim, [(left_key, right_key)])`.
+    Without hot keys this is a plain left join: the planner broadcasts a small side from its
+    measured size, and adaptive execution splits skewed partitions (null keys included). With hot
+    keys, rows whose key is hot or null (nulls never match) are spread over `salts` sub-keys by a
+    hash of the whole row, and the right-hand rows of hot keys are replicated once per sub-key, so
+    each hot key is joined by `salts` tasks instead of one. The result equals
+    `left_join(df, dim, [(left_key, right_key)])`.
     """
-    if hot is None:
-        hot = dim.sparkSession.createDataFrame([], dim.select(F.col(right_key).alias("__hot_key")).schema)
-    marks = F.broadcast(hot.select("__hot_key").distinct().withColumn("__hot", F.lit(True)))
+    if not hot:
+        return left_join(df, dim, [(left_key, right_key)])
+    is_hot = F.col(left_key).isin(list(hot))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    left = df.join(marks, df[left_key] == marks["__hot_key"], "left")
-    left = left.withColumn(
-        "__salt", F.when(F.col("__hot") | F.col(left_key).isNull(), spread).otherwise(F.lit(0))
-    ).drop("__hot_key", "__hot")
-    right = dim.join(marks, dim[right_key] == marks["__hot_key"], "left")
-    replicas = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    right = right.withColumn("__rsalt", F.explode(replicas)).drop("__hot_key", "__hot")
+    left = df.withColumn("__salt", F.when(is_hot | F.col(left_key).isNull(), spread).otherwise(F.lit(0)))
+    replicas = F.when(F.col(right_key).isin(list(hot)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.lit(0)))
+    right = dim.withColumn("__rsalt", F.explode(replicas))
     cond = (F.col(left_key) == F.col(right_key)) & (F.col("__salt") == F.col("__rsalt"))
     return left.join(right, cond, "left").drop(right_key, "__salt", "__rsalt")

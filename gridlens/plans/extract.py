@@ -109,13 +109,18 @@ def join_by_consumer(df: DataFrame, orders: DataFrame, dims: list[DataFrame],
                      cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Left-join consumer-keyed dimensions (first column: the consumer id) to `df`.
 
-    One consumer can hold a large share of all orders, so the hot consumers of `orders` (a bounded
+    The dimensions are first combined with full outer joins on the consumer id, which yields the
+    same rows as joining them one after the other, so the large side is shuffled only once. One
+    consumer can hold a large share of all orders, so the hot consumers of `orders` (a bounded
     top-k) and null consumers are spread over several tasks instead of one.
     """
+    combined = dims[0].withColumnRenamed(dims[0].columns[0], "__d_consumer_id")
+    for dim in dims[1:]:
+        key = dim.columns[0]
+        joined = combined.join(dim, combined["__d_consumer_id"] == dim[key], "full_outer")
+        combined = joined.withColumn("__d_consumer_id", F.coalesce("__d_consumer_id", key)).drop(key)
     hot = hot_keys(orders, "consumer_id", cfg.hot_key_top, cfg.hot_key_min_rows)
-    for dim in dims:
-        df = skew_safe_left_join(df, dim, "consumer_id", dim.columns[0], hot, cfg.salt_buckets)
-    return df
+    return skew_safe_left_join(df, combined, "consumer_id", "__d_consumer_id", hot, cfg.salt_buckets)
 
 
 def request_extract(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -93,7 +93,7 @@ def test_skew_safe_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i, rnd.choice([1, 1, 1, 1, 2, 3, None, 9])) for i in range(400)], "id int, k long")
     dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "rk long, v string")
     hot = hot_keys(left, "k", top=2, min_rows=10)
-    assert sorted(r[0] for r in hot.collect()) == [1, 2]
+    assert sorted(hot) == [1, 2]
     got = sorted(map(tuple, skew_safe_left_join(left, dim, "k", "rk", hot, salts=5).collect()), key=str)
     want = sorted(map(tuple, left_join(left, dim, [("k", "rk")]).collect()), key=str)
     assert got == want
