@@ -344,6 +344,16 @@ def municipality_outage_exposure(spark: SparkSession, base_dir: str, cfg: Report
 
 
 
+def crew_daily_km(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Work rows, orders and kilometres per crew and service day."""
+    return insights.crew_daily_km(_t(spark, base_dir), cfg)
+
+
+def status_subtype_counts(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Current requests and open requests per status and subtype."""
+    return insights.status_subtype_counts(_t(spark, base_dir), cfg)
+
+
 # Publishing -----------------------------------------------------------------------------------
 
 def publish_outputs(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -71,4 +71,6 @@ def oracle_queries() -> dict[str, str]:
         "employee_request_counts": R.EMPLOYEE_REQUEST_COUNTS_SQL,
         "request_turnaround": R.REQUEST_TURNAROUND_SQL,
         "municipality_outage_exposure": R.MUNICIPALITY_OUTAGE_EXPOSURE_SQL,
+        "crew_daily_km": R.CREW_DAILY_KM_SQL,
+        "status_subtype_counts": R.STATUS_SUBTYPE_COUNTS_SQL,
     }

@@ -507,3 +507,22 @@ INPUT_SCHEMA_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows, '' AS missing_columns, '' AS type_mismatches, true AS ok FROM {t}"
     for t in ("service_orders", "order_notes", "order_resources", "order_codes", "localities", "consumers",
               "poles", "consumer_groups", "group_info", "watch_list", "employees", "outages"))
+CREW_DAILY_KM_SQL = """
+SELECT r.crew_id, r.crew_type, c.description AS crew_name, CAST(r.service_started_at AS DATE) AS service_day,
+       count(*) AS work_rows, count(DISTINCT (r.request_id, r.cpu_code, r.order_seq)) AS orders,
+       sum(r.km_end - r.km_start) AS km_travelled
+FROM order_resources r
+LEFT JOIN order_codes c
+  ON c.kind = 'CREW' AND c.scope = r.crew_type AND c.code = CAST(r.crew_id AS VARCHAR)
+WHERE r.service_started_at IS NOT NULL
+GROUP BY r.crew_id, r.crew_type, c.description, CAST(r.service_started_at AS DATE)
+"""
+STATUS_SUBTYPE_COUNTS_SQL = f"""
+SELECT o.status_code, s.description AS status_desc, o.subtype, b.description AS subtype_desc,
+       count(DISTINCT o.request_id) AS requests,
+       count(DISTINCT CASE WHEN o.completed_at IS NULL THEN o.request_id END) AS open_requests
+FROM ({CURRENT_ORDERS}) o
+LEFT JOIN order_codes s ON s.kind = 'STATUS' AND s.scope = o.status_type AND s.code = o.status_code
+LEFT JOIN order_codes b ON b.kind = 'SUBTYPE' AND b.scope = o.order_type AND b.subtype = o.subtype
+GROUP BY ALL
+"""
