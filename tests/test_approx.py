@@ -12,7 +12,7 @@ from gridlens.sources.tables import Inputs
 def test_equipment_per_class_tolerance(spark, data_dir, folder):
     base = f"{data_dir}/{folder}"
     got = {r[0]: r[1] for r in jobs.approx_equipment_per_class(spark, base).collect()}
-    kept = counted_outages(Inputs(spark, base)["outages"]).where(F.col("equipment_id").isNotNull())
+    kept = counted_outages(Inputs(spark, base)["outages"])
     exact = {r[0]: r[1] for r in kept.groupBy("class").agg(F.count_distinct("equipment_id")).collect()}
     assert set(got) == set(exact)
     for k, n in exact.items():
@@ -37,3 +37,16 @@ def test_impact_quantiles_rank_tolerance(spark, data_dir, folder):
             lo = sum(1 for x in vs if x < v)
             hi = sum(1 for x in vs if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_class_without_equipment_ids_counts_zero(spark):
+    import datetime as dt
+
+    from gridlens.plans.insights import equipment_per_class
+    from tests.builders import frame
+
+    base = dict(reference_date=dt.datetime(2026, 5, 1), outage_type="ACIDENTAL", network_area="REDE")
+    o = frame(spark, "outages", [dict(base, equipment_type="PT", equipment_id=None),
+                                 dict(base, equipment_type="CH", equipment_id="E1"),
+                                 dict(base, equipment_type=None, equipment_id="E1")])
+    assert sorted(map(tuple, equipment_per_class(o).collect())) == [("C", 1), ("T", 0)]
