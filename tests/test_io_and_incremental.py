@@ -137,3 +137,41 @@ def test_note_tags_stream_exactly_once(spark, scratch):
     got = streams.note_tags_stream(spark, stream(), out, ck)
     assert sorted(map(tuple, got.collect())) == [(0, 1, 1, "#GML"), (1, 1, 1, "OUTROS"), (2, 1, 1, "#VCQSD")]
     assert F is not None
+
+
+def _write_in_parts(df, folder, parts):
+    for i in range(parts):
+        df.where(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) == i).write.mode("append").parquet(folder)
+
+
+def test_outage_totals_stream_resumes_without_double_counting(spark, scratch, data_dir):
+    from gridlens.plans.outages import outage_totals
+    from gridlens.sources.tables import Inputs
+
+    outages = Inputs(spark, f"{data_dir}/sf0.001")["outages"]
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    first, second = outages.randomSplit([0.5, 0.5], seed=1)
+    _write_in_parts(first, src, 3)
+    stream = lambda: streams.table_stream(spark, src, INPUT_SCHEMAS["outages"], max_files_per_trigger=2)
+    streams.outage_totals_stream(spark, stream(), out, ck, buckets=4)
+    _write_in_parts(second, src, 2)
+    streams.outage_totals_stream(spark, stream(), out, ck, buckets=4)
+    got = streams.outage_totals_stream(spark, stream(), out, ck, buckets=4)
+    want = outage_totals(outages)
+
+    def rounded(df):
+        return sorted((a, b, round(c, 6)) for a, b, c in df.collect())
+
+    assert rounded(got.select("equipment_id", "class", "net_ci")) == rounded(want)
+
+
+def test_repeated_descriptions_stream_batches(spark, scratch):
+    notes = [dict(request_id=i, cpu_code=1, order_seq=1, description=d)
+             for i, d in enumerate(["a", "b", "a", "", None, "c", "b", "a"])]
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    stream = lambda: streams.table_stream(spark, src, INPUT_SCHEMAS["order_notes"])
+    frame(spark, "order_notes", notes[:3]).write.parquet(src)
+    streams.repeated_descriptions_stream(spark, stream(), out, ck, buckets=4)
+    frame(spark, "order_notes", notes[3:]).write.mode("append").parquet(src)
+    got = streams.repeated_descriptions_stream(spark, stream(), out, ck, buckets=4)
+    assert sorted(map(tuple, got.collect())) == [("a", 3), ("b", 2)]
