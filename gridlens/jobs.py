@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
 from gridlens.functions.geo import add_latlon
 from gridlens.functions.text import has_prefix, login_number
-from gridlens.operators.joins import left_join
+from gridlens.operators.joins import hot_keys, left_join
 from gridlens.operators.windows import global_rank, keep_repeated
 from gridlens.plans import enrich, extract, insights, outages, quality, report, requests
 from gridlens.sources.tables import Inputs, parquet_scan, table_path
@@ -128,8 +128,8 @@ def repeated_note_descriptions(spark: SparkSession, base_dir: str, cfg: ReportCo
     """Every note whose non-empty description occurs in two or more notes, with the count."""
     notes = _t(spark, base_dir)["order_notes"].select("request_id", "cpu_code", "order_seq", "description")
     notes = notes.withColumn("description", extract.empty_as_null("description"))
-    return keep_repeated(notes, "description", "occurrences", cfg.hot_key_top, cfg.hot_key_min_rows,
-                         cfg.salt_buckets)
+    hot = hot_keys(notes, "description", cfg.hot_key_top, cfg.hot_key_min_rows)
+    return keep_repeated(notes, "description", "occurrences", hot, cfg.salt_buckets)
 
 
 # Outages --------------------------------------------------------------------------------------

@@ -21,15 +21,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def keep_repeated(df: DataFrame, col: str, count_col: str | None = None, hot_top: int = 32,
-                  hot_min_rows: int = 1_000_000, salts: int = 32) -> DataFrame:
+def keep_repeated(df: DataFrame, col: str, count_col: str | None = None, hot: list | None = None,
+                  salts: int = 32) -> DataFrame:
     """Keep every row whose non-null `col` value occurs in two or more rows (exact match).
 
     Occurrences are counted with a partial aggregate and joined back, so a hot value (for
-    example boilerplate text) is never gathered into a single window task; the most frequent
-    values (a bounded top-k with at least `hot_min_rows` rows) are salted in the join back, so
-    their rows are spread over `salts` tasks (the hot list is collected first; it holds at most
-    `hot_top` values). With `count_col`, the number of occurrences is added.
+    example boilerplate text) is never gathered into a single window task. Values listed in `hot`
+    (a short list the caller finds cheaply, e.g. from the raw notes) are salted in the join back,
+    so their rows are spread over `salts` tasks. With `count_col`, the number of occurrences is
+    added.
     """
     from gridlens.operators.joins import skew_safe_left_join
 
@@ -39,8 +39,6 @@ def keep_repeated(df: DataFrame, col: str, count_col: str | None = None, hot_top
         .agg(F.count(F.lit(1)).alias("__occurrences"))
         .where(F.col("__occurrences") > 1)
     )
-    hot = [r[0] for r in counts.where(F.col("__occurrences") >= hot_min_rows).orderBy(
-        F.col("__occurrences").desc()).limit(hot_top).collect()]
     keyed = counts.withColumnRenamed(col, "__repeated_value")
     out = skew_safe_left_join(df, keyed, col, "__repeated_value", hot, salts)
     out = out.where(F.col("__occurrences").isNotNull())

@@ -102,5 +102,5 @@ def test_skew_safe_join_equals_plain_join(spark):
 def test_keep_repeated_with_hot_values(spark):
     df = spark.createDataFrame([(i, "boiler" if i % 2 else f"t{i % 7}") for i in range(200)], "id int, d string")
     plain = sorted(map(tuple, keep_repeated(df, "d", "n").collect()))
-    salted = sorted(map(tuple, keep_repeated(df, "d", "n", hot_top=2, hot_min_rows=5, salts=4).collect()))
+    salted = sorted(map(tuple, keep_repeated(df, "d", "n", hot=["boiler", "t0"], salts=4).collect()))
     assert plain == salted and len(plain) == 200
