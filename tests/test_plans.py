@@ -115,3 +115,18 @@ def test_recent_window_has_no_upper_bound(spark):
     got = sorted(r[0] for r in outages.recent(o, CFG).select("reference_date").collect())
     assert got == [dt.datetime(2026, 4, 2), dt.datetime(2026, 9, 1)]
     assert F is not None
+
+
+def test_turnaround_ignores_session_time_zone(spark):
+    from gridlens.plans.insights import request_turnaround
+
+    # Creation before and completion after a daylight-saving change in New York.
+    t = tables(spark, service_orders=[order(1, created_at=dt.datetime(2025, 3, 8, 12, 0),
+                                            completed_at=dt.datetime(2025, 3, 9, 12, 0, 0, 500000))])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = request_turnaround(t, CFG).collect()[0]["hours"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert abs(hours - (24 + 0.5 / 3600)) < 1e-9
