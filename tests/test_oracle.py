@@ -20,7 +20,7 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
 
 SKEW_SENSITIVE = ["request_extract", "service_request_report", "repeated_description_report",
                   "repeated_note_descriptions", "repeated_request_descriptions", "critical_group_flags",
-                  "request_geolocation", "note_equipment_impact"]
+                  "request_geolocation", "note_equipment_impact", "critical_group_summary"]
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
