@@ -8,7 +8,6 @@ conversion runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

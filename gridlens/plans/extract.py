@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
@@ -38,7 +38,7 @@ def current_orders(orders: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Dat
     return latest_orders(reported_orders(orders, cfg))
 
 
-def empty_as_null(col: str) -> F.Column:
+def empty_as_null(col: str) -> Column:
     return F.when(F.col(col) != "", F.col(col))
 
 

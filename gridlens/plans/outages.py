@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
@@ -29,7 +29,7 @@ def without_excluded_types(outages: DataFrame, cfg: ReportConfig = DEFAULT_CONFI
     return outages.where(keep_not_in(F.col("equipment_type"), cfg.excluded_equipment_types))
 
 
-def equipment_class(cfg: ReportConfig = DEFAULT_CONFIG) -> F.Column:
+def equipment_class(cfg: ReportConfig = DEFAULT_CONFIG) -> Column:
     """'T' for a transformer post, 'C' for everything else, null type and a literal 'T' included."""
     return F.when(F.col("equipment_type") == cfg.transformer_type, F.lit(cfg.transformer_class)).otherwise(
         F.lit(cfg.other_class)

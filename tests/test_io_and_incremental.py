@@ -136,7 +136,6 @@ def test_note_tags_stream_exactly_once(spark, scratch):
     frame(spark, "order_notes", notes[2:]).write.mode("append").parquet(src)
     got = streams.note_tags_stream(spark, stream(), out, ck)
     assert sorted(map(tuple, got.collect())) == [(0, 1, 1, "#GML"), (1, 1, 1, "OUTROS"), (2, 1, 1, "#VCQSD")]
-    assert F is not None
 
 
 def _write_in_parts(df, folder, parts):

@@ -5,7 +5,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from gridlens.operators import global_rank, keep_repeated, latest_per_key, membership_flag
 from gridlens.plans.extract import latest_orders

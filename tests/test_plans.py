@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from gridlens.config import DEFAULT_CONFIG as CFG
 from gridlens.plans import enrich, outages, report
 from gridlens.plans.extract import request_extract
@@ -114,7 +112,6 @@ def test_recent_window_has_no_upper_bound(spark):
                                  dict(reference_date=dt.datetime(2026, 9, 1)), dict(reference_date=None)])
     got = sorted(r[0] for r in outages.recent(o, CFG).select("reference_date").collect())
     assert got == [dt.datetime(2026, 4, 2), dt.datetime(2026, 9, 1)]
-    assert F is not None
 
 
 def test_turnaround_ignores_session_time_zone(spark):
