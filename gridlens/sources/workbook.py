@@ -51,7 +51,10 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
 
 
 def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell values of the first sheet as text, row by row; empty cells are None."""
+    """Cell values of the first sheet as text, row by row.
+
+    Missing cells and cells without a value are None; a text cell holding empty text is ''.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
@@ -81,7 +84,7 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
                     value = "TRUE" if raw == "1" else "FALSE"
                 else:
                     value = raw
-            values[col] = value if value != "" else None
+            values[col] = value
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])
     return rows

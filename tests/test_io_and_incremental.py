@@ -78,14 +78,17 @@ def _xlsx(rows):
 
 
 def test_workbook_scan_shared_strings_and_gaps(spark, scratch):
-    rows = [["id", "name", "status"], ["50", None, "Força Tarefa"], [None, "B", None], ["50", None, "Força Tarefa"]]
+    rows = [["id", "name", "status"], ["50", None, "Força Tarefa"], [None, "B", None], ["50", None, "Força Tarefa"],
+            ["7", "", "x"]]
     data = _xlsx(rows)
     assert first_sheet_rows(data)[2] == [None, "B"]
+    assert first_sheet_rows(data)[4] == ["7", "", "x"]
     for i in range(2):
         with open(f"{scratch}/book{i}.xlsx", "wb") as fh:
             fh.write(data)
     got = sorted(map(tuple, workbook_scan(spark, scratch, ["group_id", "group_name", "status"]).collect()), key=str)
-    assert len(got) == 6 and ("50", None, "Força Tarefa") in got and (None, "B", None) in got
+    assert len(got) == 8 and ("50", None, "Força Tarefa") in got and (None, "B", None) in got
+    assert ("7", "", "x") in got
 
 
 def test_upsert_is_idempotent(spark, scratch):
