@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables.
 
 Every job reads whole input tables (`<base_dir>/<table>.parquet`) and returns a lazy DataFrame;
-nothing is collected to the driver. The functions are thin: the logic lives in `plans`.
+no table is collected to the Spark driver (only short, bounded lists such as the hottest join
+keys). The functions are thin: the logic lives in `plans`.
 """
 
 from __future__ import annotations

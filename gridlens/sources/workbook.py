@@ -2,7 +2,7 @@
 
 Spark has no workbook source, so the files are listed with the `binaryFile` source and each
 workbook's first sheet is decoded on the executors by `mapInPandas` with the standard library's
-zip and XML readers. Many workbooks spread over many tasks; nothing passes through the driver.
+zip and XML readers. Many workbooks spread over many tasks; nothing passes through the Spark driver.
 """
 
 from __future__ import annotations
