@@ -43,11 +43,19 @@ def test_publish_failure_leaves_no_marker(spark, scratch, monkeypatch):
         return original(self, path, *args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", failing)
-    t = tables(spark, service_orders=[order(1)])
+    t = tables(spark, service_orders=[order(1), order(2)],
+               order_notes=[dict(request_id=1, cpu_code=1, order_seq=1, description="d"),
+                            dict(request_id=2, cpu_code=1, order_seq=1, description="d")])
     with pytest.raises(OSError):
         report.publish_outputs(spark, t, scratch, "run2")
     assert not os.path.exists(f"{scratch}/_markers/run2")
 
+    # A rerun after the failure replaces the partial output and then writes its marker.
+    monkeypatch.setattr(DataFrameWriter, "parquet", original)
+    out = report.publish_outputs(spark, t, scratch, "run2")
+    assert sorted(map(tuple, out.collect())) == [("repeated_requests", 2), ("requests", 2)]
+    assert os.path.exists(f"{scratch}/_markers/run2")
+
 
 def test_publish_checks_schemas(spark, scratch):
     t = tables(spark)
