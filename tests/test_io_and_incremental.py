@@ -185,3 +185,17 @@ def test_repeated_descriptions_stream_batches(spark, scratch):
     frame(spark, "order_notes", notes[3:]).write.mode("append").parquet(src)
     got = streams.repeated_descriptions_stream(spark, stream(), out, ck, buckets=4)
     assert sorted(map(tuple, got.collect())) == [("a", 3), ("b", 2)]
+
+
+def test_critical_requests_stream_exactly_once(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    groups = frame(spark, "consumer_groups", [dict(consumer_id=10, group_id=5), dict(consumer_id=11, group_id=6),
+                                              dict(consumer_id=10, group_id=7, valid_to=T0)])
+    watch = frame(spark, "watch_list", [dict(group_id="5.0", status="Força Tarefa"),
+                                        dict(group_id="7", status="Força Tarefa")])
+    stream = lambda: streams.table_stream(spark, src, INPUT_SCHEMAS["service_orders"])
+    frame(spark, "service_orders", [order(1, consumer_id=10), order(2, consumer_id=11)]).write.parquet(src)
+    streams.critical_requests_stream(spark, stream(), groups, watch, out, ck)
+    frame(spark, "service_orders", [order(3, consumer_id=10), order(3, consumer_id=10)]).write.mode("append").parquet(src)
+    got = streams.critical_requests_stream(spark, stream(), groups, watch, out, ck)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, 10, 5), (3, 1, 1, 10, 5), (3, 1, 1, 10, 5)]
