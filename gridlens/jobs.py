@@ -185,6 +185,11 @@ def approx_impact_quantiles(spark: SparkSession, base_dir: str, cfg: ReportConfi
     return insights.impact_quantiles(_t(spark, base_dir)["outages"], cfg)
 
 
+def equipment_outage_trend(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly accidental network impact per equipment class over the whole history."""
+    return outages.outage_impact_trend(_t(spark, base_dir)["outages"], cfg)
+
+
 # Network and groups ---------------------------------------------------------------------------
 
 def pole_latlon(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -73,4 +73,5 @@ def oracle_queries() -> dict[str, str]:
         "municipality_outage_exposure": R.MUNICIPALITY_OUTAGE_EXPOSURE_SQL,
         "crew_daily_km": R.CREW_DAILY_KM_SQL,
         "status_subtype_counts": R.STATUS_SUBTYPE_COUNTS_SQL,
+        "equipment_outage_trend": R.EQUIPMENT_OUTAGE_TREND_SQL,
     }

@@ -86,3 +86,20 @@ def parse_reference_dates(outages: DataFrame) -> DataFrame:
     Unparsable text fails the job rather than becoming null.
     """
     return outages.select("equipment_id", parse_year_first(F.col("reference_date")).alias("reference_date"))
+
+
+def outage_impact_trend(outages: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly accidental network impact per equipment class over the whole outage history.
+
+    Same rules as the recent totals (accidental, network, excluded types removed, class T for
+    transformer posts) but without the look-back window; undated outages are left out. `rows`
+    counts outage facts, `equipment` distinct non-null equipment ids, `net_ci` the sum of non-null
+    impact (0 when all are null).
+    """
+    kept = without_excluded_types(accidental_network(outages, cfg), cfg).where(
+        F.col("reference_date").isNotNull())
+    month = F.date_trunc("month", F.col("reference_date")).cast("date").alias("month")
+    return kept.withColumn("class", equipment_class(cfg)).groupBy(month, "class").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("equipment_id").alias("equipment"),
+        F.coalesce(F.sum("net_ci"), F.lit(0.0)).alias("net_ci"))

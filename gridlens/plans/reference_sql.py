@@ -526,3 +526,13 @@ LEFT JOIN order_codes s ON s.kind = 'STATUS' AND s.scope = o.status_type AND s.c
 LEFT JOIN order_codes b ON b.kind = 'SUBTYPE' AND b.scope = o.order_type AND b.subtype = o.subtype
 GROUP BY ALL
 """
+EQUIPMENT_OUTAGE_TREND_SQL = """
+SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month,
+       CASE WHEN equipment_type = 'PT' THEN 'T' ELSE 'C' END AS class,
+       count(*) AS rows, count(DISTINCT equipment_id) AS equipment,
+       CAST(coalesce(sum(net_ci), 0) AS DOUBLE) AS net_ci
+FROM outages
+WHERE outage_type = 'ACIDENTAL' AND network_area = 'REDE' AND reference_date IS NOT NULL
+  AND (equipment_type IS NULL OR equipment_type NOT IN ('JP', 'BJ', 'UC'))
+GROUP BY 1, 2
+"""
