@@ -103,3 +103,23 @@ def test_keep_repeated_with_hot_values(spark):
     plain = sorted(map(tuple, keep_repeated(df, "d", "n").collect()))
     salted = sorted(map(tuple, keep_repeated(df, "d", "n", hot=["boiler", "t0"], salts=4).collect()))
     assert plain == salted and len(plain) == 200
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["E1", "E2", "E3", "e1"])), min_size=0, max_size=30),
+       st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["E1", "E2", "E4"])),
+                          st.sampled_from(["PT", "CH", "JP", None]),
+                          st.one_of(st.none(), st.floats(-5, 5, allow_nan=False))), max_size=20))
+def test_lookups_preserve_row_count(spark, codes, facts):
+    from gridlens.plans.outages import attach_outage_impact, equipment_impact
+    from tests.builders import frame as build
+
+    req = spark.createDataFrame([(c,) for c in codes], "equipment_id string")
+    o = build(spark, "outages", [dict(reference_date=dt.datetime(2026, 5, 1), outage_type="ACIDENTAL",
+                                      network_area="REDE", equipment_id=e, equipment_type=k, net_ci=v)
+                                 for e, k, v in facts])
+    out = attach_outage_impact(req, equipment_impact(o))
+    assert out.count() == len(codes)
+    assert all((r["net_ci"] is None) == (r["equipment_id"] is None) for r in out.collect())
+    members = spark.createDataFrame([(e,) for e, _, _ in facts], "m string")
+    assert membership_flag(req, "equipment_id", members, "m", "f").count() == len(codes)
