@@ -10,12 +10,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
 from gridlens.plans.extract import latest_orders, request_extract
 from gridlens.plans.outages import outage_totals
-from gridlens.schemas import ORDER_COLUMNS
+from gridlens.schemas import INPUT_SCHEMAS, ORDER_COLUMNS
 from gridlens.sources.sinks import (
+    BUCKET_COL,
     path_exists,
     read_bucketed,
     replace_in_buckets,
@@ -45,11 +47,14 @@ def merge_latest_orders(spark: SparkSession, path: str, batch: DataFrame,
     def merged(existing: DataFrame, changes: DataFrame) -> DataFrame:
         return latest_orders(existing.select(*ORDER_COLUMNS).unionByName(changes.select(*ORDER_COLUMNS)))
 
-    replace_in_buckets(spark, path, merged, batch.select(*ORDER_COLUMNS), ["request_id"], buckets)
+    replace_in_buckets(spark, path, merged, batch.select(*ORDER_COLUMNS), ["request_id"], buckets,
+                       schema=INPUT_SCHEMAS["service_orders"])
 
 
 def read_latest_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_bucketed(spark, path).select(*ORDER_COLUMNS)
+    """The stored latest-order table (also when it holds no rows yet)."""
+    schema = StructType(INPUT_SCHEMAS["service_orders"].fields + [StructField(BUCKET_COL, IntegerType())])
+    return spark.read.schema(schema).parquet(path).select(*ORDER_COLUMNS)
 
 
 # Outage totals folded batch by batch ---------------------------------------------------------

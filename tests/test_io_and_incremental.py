@@ -199,3 +199,11 @@ def test_critical_requests_stream_exactly_once(spark, scratch):
     frame(spark, "service_orders", [order(3, consumer_id=10), order(3, consumer_id=10)]).write.mode("append").parquet(src)
     got = streams.critical_requests_stream(spark, stream(), groups, watch, out, ck)
     assert sorted(map(tuple, got.collect())) == [(1, 1, 1, 10, 5), (3, 1, 1, 10, 5), (3, 1, 1, 10, 5)]
+
+
+def test_upsert_into_empty_table(spark, scratch):
+    path = f"{scratch}/latest"
+    incremental.write_latest_orders(frame(spark, "service_orders", []), path, buckets=4)
+    assert incremental.read_latest_orders(spark, path).count() == 0
+    incremental.merge_latest_orders(spark, path, frame(spark, "service_orders", [order(1), order(1)]), buckets=4)
+    assert incremental.read_latest_orders(spark, path).count() == 1
