@@ -124,12 +124,17 @@ def join_by_consumer(df: DataFrame, orders: DataFrame, dims: list[DataFrame],
 
 
 def request_extract(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Reported orders with their eleven lookups, reduced to one row per request.
+    """Reported orders with their eleven lookups, reduced to one row per request."""
+    return latest_per_key(request_candidates(t, cfg), ["request_id"], EXTRACT_PRIORITY)
+
+
+def request_candidates(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Reported orders with their eleven lookups, before the latest row per request is picked.
 
     Joins are ordered to keep the big stream's shuffles few: notes and crew work join on the order
     key; dimension tables are joined to each other first (consumer → active pole, current group →
-    name) so the orders are shuffled by consumer only once; the latest row per request is picked
-    after all lookups, because the tie-break looks at every extract column.
+    name) so the orders are shuffled by consumer only once. The latest row per request is picked
+    after all lookups (in `request_extract`), because the tie-break looks at every extract column.
     """
     orders = reported_orders(t["service_orders"], cfg)
     notes = t["order_notes"].select(
@@ -151,5 +156,4 @@ def request_extract(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONF
     groups = consumer_group_names(t["consumer_groups"], t["group_info"]).select(
         F.col("consumer_id").alias("g_consumer_id"), "group_id", "group_name")
     out = join_by_consumer(out, reported_orders(t["service_orders"], cfg), [places, groups], cfg)
-    out = out.select(*EXTRACT_COLUMNS)
-    return latest_per_key(out, ["request_id"], EXTRACT_PRIORITY)
+    return out.select(*EXTRACT_COLUMNS)
