@@ -34,3 +34,12 @@ def test_report_runs_no_python(spark, data_dir):
     text = plan_text(jobs.service_request_report(spark, f"{data_dir}/sf0.001"))
     for python_node in ("EvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"):
         assert python_node not in text
+
+
+def test_report_distinct_reuses_the_request_partitioning(spark, data_dir):
+    import re
+
+    text = plan_text(jobs.service_request_report(spark, f"{data_dir}/sf0.001"))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    assert exchanges, "expected shuffles in the plan"
+    assert not any("latitude" in keys for keys in exchanges)
