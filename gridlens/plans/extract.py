@@ -111,8 +111,9 @@ def join_by_consumer(df: DataFrame, orders: DataFrame, dims: list[DataFrame],
 
     The dimensions are first combined with full outer joins on the consumer id, which yields the
     same rows as joining them one after the other, so the large side is shuffled only once. One
-    consumer can hold a large share of all orders, so the hot consumers of `orders` (a bounded
-    top-k) and null consumers are spread over several tasks instead of one.
+    consumer can hold a large share of all orders: when `orders` has consumers above the hot-key
+    threshold (a bounded top-k), their rows and null-consumer rows are salted over several tasks;
+    otherwise the join is a plain one and adaptive execution splits any skewed partition.
     """
     combined = dims[0].withColumnRenamed(dims[0].columns[0], "__d_consumer_id")
     for dim in dims[1:]:
