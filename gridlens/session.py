@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder the cluster names in `spark.checkpoint.dir`.
 
-    A session that names none gets an error: checkpoints must live on storage every executor can
-    reach, so the job never falls back to a folder of its own choosing.
+    On a cluster, a session that names none gets an error: checkpoints must live on storage every
+    executor can reach. Only a local-mode session (one machine, as in development and tests) that
+    names none gets a fresh folder of its own in the machine's temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -17,7 +20,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="run-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
