@@ -149,34 +149,37 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW,
                                .groupBy("text_key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
 
-def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text, spans -> the text without the words of its spans, and how many words it had and lost."""
-    for batch in batches:
-        kept, n_words, n_removed = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
-            w = (text.as_py() or "").encode().split()
-            gone = np.zeros(len(w), bool)
-            for span in spans.as_py() or ():
-                gone[span["first"]:span["end"]] = True
-            n_words.append(len(w))
-            n_removed.append(int(gone.sum()))
-            kept.append(b" ".join([x for x, g in zip(w, gone.tolist()) if not g] if n_removed[-1] else w))
-        rest = [batch.column(i) for i, c in enumerate(batch.schema.names) if c not in ("text", "spans")]
-        names = [c for c in batch.schema.names if c not in ("text", "spans")]
-        yield pa.RecordBatch.from_arrays(
-            [*rest, pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
-             pa.array(n_removed, pa.int64())], [*names, "kept_text", "n_words", "n_removed"])
+def cut_spans(text: str):
+    """Rows with `_spans` -> the rows with the text without those words, and how many it had and lost."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, n_words, n_removed = [], [], []
+            for own, spans in zip(batch.column(text).to_pylist(), batch.column("_spans").to_pylist()):
+                w = (own or "").encode().split()
+                gone = np.zeros(len(w), bool)
+                for span in spans or ():
+                    gone[span["first"]:span["end"]] = True
+                n_words.append(len(w))
+                n_removed.append(int(gone.sum()))
+                kept.append(b" ".join([x for x, g in zip(w, gone.tolist()) if not g] if n_removed[-1] else w))
+            rest = batch.drop_columns(["_spans"])
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
+                 pa.array(n_removed, pa.int64())], [*rest.schema.names, "kept_text", "n_words", "n_removed"])
+    return cut
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int = WINDOW,
                              minimiser: int = MINIMISER) -> DataFrame:
-    """doc_id with kept_text, n_words and n_removed: every word of a repeated window is removed.
+    """Adds kept_text, n_words and n_removed: every word of a repeated window is removed.
 
     Windows are judged on the texts as they came, so all occurrences go. The kept words are joined by
-    one space. Null and blank texts have no words and an empty kept_text.
+    one space. Null and blank texts have no words and an empty kept_text. Columns of `docs` with these
+    names are replaced.
     """
-    spans = repeated_spans(docs, text, window, minimiser)
-    rows = docs.select("doc_id", F.col(text).alias("text"), text_key(F.col(text)).alias("text_key"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (rows.join(spans, "text_key", "left").select("doc_id", "text", "spans")
-            .mapInArrow(cut_spans, f"doc_id {kind}, kept_text string, n_words long, n_removed long"))
+    spans = repeated_spans(docs, text, window, minimiser).toDF("_key", "_spans")
+    rows = docs.drop("kept_text", "n_words", "n_removed")
+    schema = rows.withColumns({"kept_text": F.lit(""), "n_words": F.lit(None).cast("long"),
+                               "n_removed": F.lit(None).cast("long")}).schema
+    return (rows.withColumn("_key", text_key(F.col(text))).join(spans, "_key", "left").drop("_key")
+            .mapInArrow(cut_spans(text), schema))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.llm.bpe import decode_ids, encode_texts
 from gridlens.llm.jaccard import similar_documents
 from gridlens.llm.licenses import scan_licenses
 from gridlens.llm.mixing import mix_sources
 from gridlens.llm.passages import remove_repeated_passages
 from gridlens.llm.quality import judge_quality
 from gridlens.llm.url_filter import judge_urls
+from gridlens.llm.vectors import near_vectors
+from gridlens.llm.warc import archive_pages, archived_pages
+from gridlens.session import checkpoint_dir
 from gridlens.sources.tables import parquet_scan, table_path
 
 
@@ -51,3 +57,23 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_documents(read(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    encoded = encode_texts(read(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(decode_ids("token_ids"), 256).alias("decoded_sha256"))
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives every page in the shared folder and reads the archives back."""
+    folder = f"{checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
+    archive_pages(read(spark, base_dir, "pages"), folder)
+    return archived_pages(spark, folder)
+
+
+def vector_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many near duplicates every vector has, and the group it belongs to."""
+    return near_vectors(read(spark, base_dir, "embeddings"))
