@@ -144,9 +144,9 @@ def join_groups(size: int, percent: int):
     """Whole groups of documents -> each one's smallest doc_id within reach over any number of links."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "region"):
-            table = table.combine_chunks()
             region, ids = table.column("region").to_numpy(), table.column("doc_id").to_numpy()
-            sets = [own for own, _ in shingle_sets(table.column("text").chunk(0), size)]
+            sets = [own for batch in small_batches(iter(table.to_batches()), "text")
+                    for own, _ in shingle_sets(batch.column("text"), size)]
             cuts = [0, *(np.flatnonzero(np.diff(region)) + 1).tolist(), len(ids)]
             least = ids.copy()
             for a, b in zip(cuts, cuts[1:]):
