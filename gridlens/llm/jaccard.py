@@ -5,9 +5,7 @@ single n-grams: a document is equally near to every n-gram that it holds, so it
 regions of all of them that its threshold window needs. For a similarity t that is
 size - ceil(t * size) + 1 n-grams, taken in one order for all documents: two documents within reach
 always meet in a region. Rare n-grams come first, so unrelated documents seldom meet. Regions that
-overlap form one group, and groups are joined recursively with documents as pivots: the distances to
-a first pivot order the group, and by the triangle inequality a document need only be compared with
-the slice of that order that lies within reach of it.
+overlap form one group, and each group is joined in turn with its documents as pivots.
 
 Rarity is read from a table of word counts of fixed size. It steers the order alone: whatever it
 holds, every link is found.
@@ -19,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
@@ -75,10 +73,7 @@ def shingle_sets(texts: pa.Array, size: int, counts: np.ndarray | None = None) -
 
 
 def sketch_texts(size: int, percent: int, counts):
-    """doc_id, text_key, text -> set size, a 128-bit key of the set, and the pivots it must visit.
-
-    A shingle with a word that occurs once in all texts is in no other document, so it is no pivot.
-    """
+    """doc_id, text_key, text -> set size, a 128-bit key of the set, and the pivots it must visit."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             n, keys, pivots = [], [], []
@@ -87,7 +82,7 @@ def sketch_texts(size: int, percent: int, counts):
                 keys.append((len(own).to_bytes(8) + int(own.sum(dtype=np.uint64)).to_bytes(8)
                              + int(mix(own).sum(dtype=np.uint64)).to_bytes(8)) if len(own) else None)
                 order = np.lexsort((own, rarest))[:len(own) - -(-percent * len(own) // 100) + 1]
-                pivots.append(own[order][rarest[order] > 1].view(np.int64))
+                pivots.append(own[order].view(np.int64))
             offsets = np.cumsum([0, *map(len, pivots)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(n, pa.int64()), pa.array(keys, pa.binary()),
@@ -100,44 +95,35 @@ def link_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of its component among sets within reach of each other.
 
     Documents become pivots one after another until all that is left belongs to the largest component:
-    every pair then is either inside it or was compared.
+    every pair then is either inside it or was compared. A pivot is compared through the lists of
+    documents that hold its shingles, so documents far from it cost nothing.
     """
     sizes = np.array([len(s) for s in sets])
-    values, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    held = np.zeros(len(values) + 1, np.int32)
-
-    def shared(i: int, first: int, end: int) -> np.ndarray:
-        own = flat[starts[i]:starts[i] + sizes[i]]
-        held[own] = 1
-        found = np.add.reduceat(held[flat[starts[first]:starts[end - 1] + sizes[end - 1]]],
-                                starts[first:end] - starts[first])
-        held[own] = 0
-        return found
-
-    both = shared(0, 0, len(sets))
-    distance = 1 - both / (sizes + sizes[0] - both)
-    order = np.argsort(distance, kind="stable")
-    flat = np.concatenate([flat[starts[i]:starts[i] + sizes[i]] for i in order])
-    sizes, distance = sizes[order], distance[order]
-    starts = np.cumsum(sizes) - sizes
-    reach = 1 - percent / 100 + 1e-9
-    component, done = np.arange(len(sets)), np.zeros(len(sets), bool)
-    while True:
-        largest = np.bincount(component).argmax()
-        left = np.flatnonzero(~done & (component != largest))
-        if not len(left):
-            break
-        i = int(left[0])
-        first, end = np.searchsorted(distance, [distance[i] - reach, distance[i] + reach])
-        both = shared(i, first, end)
-        near = 100 * both >= percent * (sizes[first:end] + sizes[i] - both)
-        touched = np.unique(component[first:end][near])
-        component[np.isin(component, touched)] = touched[0]
-        done[i] = True
-    result = np.empty(len(sets), np.int64)
-    result[order] = component
-    return result
+    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts, held_by = np.cumsum(sizes) - sizes, np.bincount(flat)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(flat, kind="stable")]
+    lists = np.cumsum(held_by) - held_by
+    component, members = np.arange(len(sets)), np.ones(len(sets), np.int64)
+    done, largest = np.zeros(len(sets), bool), 0
+    while len(left := np.flatnonzero(~done & (component != largest))):
+        for i in left.tolist():
+            if component[i] == largest:
+                continue
+            done[i] = True
+            own = flat[starts[i]:starts[i] + sizes[i]]
+            own = own[held_by[own] > 1]
+            n = held_by[own]
+            both = np.bincount(owners[np.arange(n.sum()) + np.repeat(lists[own] - np.cumsum(n) + n, n)],
+                               minlength=len(sets))
+            near = 100 * both >= percent * (sizes + sizes[i] - both)
+            near[i] = True
+            touched = np.unique(component[near])
+            if len(touched) > 1:
+                component[np.isin(component, touched)] = touched[0]
+                members[touched[0]] = members[touched].sum()
+            if members[touched[0]] > members[largest] or largest in touched:
+                largest = int(touched[0])
+    return component
 
 
 def join_groups(size: int, percent: int):
@@ -175,8 +161,8 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = SHINGLE,
             .agg(F.min(F.struct("doc_id", "text_key", "pivots")).alias("lead"))
             .select("set_key", "lead.*").withColumnRenamed("doc_id", "lead"))
     visits = sets.select("lead", F.explode("pivots").alias("pivot"))
-    regions = visits.groupBy("pivot").agg(F.min("lead").alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(visits.join(regions, "pivot").select("lead", "first"))
+    first = F.min("lead").over(Window.partitionBy("pivot"))
+    groups = connected_components(visits.select("lead", first.alias("first")))
     members = (groups.toDF("lead", "region").join(sets.select("lead", "text_key"), "lead")
                .select(F.col("lead").alias("doc_id"), "text_key", "region"))
     joined = (texts.join(members, ["doc_id", "text_key"]).select("region", "doc_id", "text")
