@@ -3,8 +3,8 @@
 Jaccard distance (one minus shared over united n-grams) is a metric on sets. The first pivots are
 single n-grams: a document is equally near to every n-gram that it holds, so it is replicated to the
 regions of all of them that its threshold window needs. For a similarity t that is
-size - ceil(t * size) + 1 n-grams, taken in one order for all documents: two documents within reach
-always meet in a region. Rare n-grams come first, so unrelated documents seldom meet. Regions that
+size - ceil(t * size) + k n-grams, taken in one order for all documents: two documents within reach
+always meet in k regions. Rare n-grams come first, so unrelated documents seldom meet. Regions that
 overlap form one group, and each group is joined in turn with its documents as pivots.
 
 Rarity is read from a table of word counts of fixed size. It steers the order alone: whatever it
@@ -30,6 +30,9 @@ SHINGLE = 5
 PERCENT = 75
 #: Word counts are kept in 2 ** CELL_BITS cells, 4 MB in all.
 CELL_BITS = 20
+#: One pivot more is visited for so many n-grams, and sets that share too few are pruned so many times.
+EXTRA = 20
+PRUNINGS = 2
 
 
 def tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,25 +75,70 @@ def shingle_sets(texts: pa.Array, size: int, counts: np.ndarray | None = None) -
             yield np.zeros(0, np.uint64), np.zeros(0, np.uint32)
 
 
-def sketch_texts(size: int, percent: int, counts):
-    """doc_id, text_key, text -> set size, a 128-bit key of the set, and the pivots it must visit."""
+def set_key(own: np.ndarray) -> tuple[int, int]:
+    """128 bits that stand for a set, whatever its order."""
+    return int(mix(own).sum(dtype=np.uint64)), int(mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64))
+
+
+def sketch_texts(size: int):
+    """doc_id, text_key, text -> the size of each text's set and a key that only equal sets share."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            n, keys, pivots = [], [], []
-            for own, rarest in shingle_sets(batch.column("text"), size, counts.value):
-                n.append(len(own))
-                keys.append((len(own).to_bytes(8) + int(own.sum(dtype=np.uint64)).to_bytes(8)
-                             + int(mix(own).sum(dtype=np.uint64)).to_bytes(8)) if len(own) else None)
-                order = np.lexsort((own, rarest))[:len(own) - -(-percent * len(own) // 100) + 1]
-                pivots.append(own[order].view(np.int64))
-            offsets = np.cumsum([0, *map(len, pivots)], dtype=np.int32)
+            sets = [own for own, _ in shingle_sets(batch.column("text"), size)]
+            keys = np.array([set_key(own) if len(own) else (0, 0) for own in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(n, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(pivots)))],
-                ["doc_id", "text_key", "n_shingles", "set_key", "pivots"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array([len(own) for own in sets], pa.int64()),
+                 pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy())],
+                ["doc_id", "text_key", "n_shingles", "set_a", "set_b"])
     return sketch
 
 
+def visit_pivots(size: int, percent: int, counts):
+    """text -> every set with the pivots that it must visit, once per task.
+
+    A few pivots more than the threshold asks for are visited, so that sets within reach share
+    `need` pivots instead of one.
+    """
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in small_batches(batches, "text"):
+            pivots, sets, needs = [], [], []
+            for own, rarest in shingle_sets(batch.column("text"), size, counts.value):
+                if not len(own) or (key := set_key(own)[0]) in seen:
+                    continue
+                seen.add(key)
+                need = 1 + len(own) // EXTRA
+                pivots.append(own[np.lexsort((own, rarest))[:len(own) - -(-percent * len(own) // 100) + need]])
+                sets.append(key)
+                needs.append(need)
+            if pivots:
+                n = [*map(len, pivots)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(pivots).view(np.int64)),
+                     pa.array(np.repeat(np.array(sets, np.uint64).view(np.int64), n)),
+                     pa.array(np.repeat(np.array(needs, np.int32), n))], ["pivot", "set_a", "need"])
+    return visit
+
+
+def shared_pivots(visits: DataFrame) -> DataFrame:
+    """The visits to pivots that several sets visit, with the smallest of these sets as `first`."""
+    region = Window.partitionBy("pivot")
+    return (visits.withColumns({"first": F.min("set_a").over(region), "last": F.max("set_a").over(region)})
+            .where("first < last").drop("last"))
+
+
+def candidate_groups(visits: DataFrame) -> DataFrame:
+    """set_a, region: the sets that may have others within reach, in groups that no link crosses.
+
+    Sets that share too few pivots are left out, which leaves others with too few in turn.
+    """
+    shared = reliable_checkpoint(shared_pivots(visits).distinct())
+    for _ in range(PRUNINGS):
+        enough = shared.groupBy("set_a", "need").count().where("count >= need").select("set_a")
+        shared = reliable_checkpoint(shared_pivots(shared.drop("first").join(enough, "set_a", "left_semi")))
+    return connected_components(shared.select("set_a", "first")).toDF("set_a", "region")
+
+
 def link_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of its component among sets within reach of each other.
 
@@ -153,22 +201,20 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = SHINGLE,
     """
     spark: SparkSession = docs.sparkSession
     texts = docs.select("doc_id", text_key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
     counts = spark.sparkContext.broadcast(word_counts(texts.select("text")))
+    visits = texts.where("doc_id is not null").select("text").mapInArrow(
+        visit_pivots(size, percent, counts), "pivot long, set_a long, need int")
+    groups = candidate_groups(visits)
     sketches = reliable_checkpoint(texts.mapInArrow(
-        sketch_texts(size, percent, counts),
-        f"doc_id long, text_key {TEXT_KEY}, n_shingles long, set_key binary, pivots array<long>"))
-    sets = (sketches.where("doc_id is not null and set_key is not null").groupBy("set_key")
-            .agg(F.min(F.struct("doc_id", "text_key", "pivots")).alias("lead"))
-            .select("set_key", "lead.*").withColumnRenamed("doc_id", "lead"))
-    visits = sets.select("lead", F.explode("pivots").alias("pivot"))
-    first = F.min("lead").over(Window.partitionBy("pivot"))
-    groups = connected_components(visits.select("lead", first.alias("first")))
-    members = (groups.toDF("lead", "region").join(sets.select("lead", "text_key"), "lead")
-               .select(F.col("lead").alias("doc_id"), "text_key", "region"))
+        sketch_texts(size), f"doc_id {kind}, text_key {TEXT_KEY}, n_shingles long, set_a long, set_b long"))
+    sets = (sketches.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b")
+            .agg(F.min(F.struct("doc_id", "text_key")).alias("lead")))
+    members = sets.join(groups, "set_a").select("lead.*", "region")
     joined = (texts.join(members, ["doc_id", "text_key"]).select("region", "doc_id", "text")
               .repartition("region").sortWithinPartitions("region")
               .mapInArrow(join_groups(size, percent), "lead long, component_id long").distinct())
-    found = sets.select("set_key", "lead").join(joined, "lead", "left")
+    found = sets.select("set_a", "set_b", F.col("lead.doc_id").alias("lead")).join(joined, "lead", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "lead", "doc_id"))
-    return (sketches.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left")
+    return (sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id")))
