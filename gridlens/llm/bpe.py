@@ -41,8 +41,8 @@ LEXICON_WORDS = 65536
 #: Words that a task remembers between batches.
 CACHE_WORDS = 200_000
 #: Parts of more bytes are merged with a queue.
-LONG_PART = 64
-NO_MERGE = (2 ** 62, -1)
+LONG_PART = 48
+NO_MERGE = 2 ** 62
 
 
 def byte_symbols() -> list[str]:
@@ -61,42 +61,75 @@ class Vocabulary:
     inside: list[int]
     at_end: list[int]
     merges: dict[tuple[int, int], tuple[int, int]]
-
-    def encode(self, word: str, seen: dict[str, tuple[int, ...]]) -> tuple[int, ...]:
-        """The ids of a word without white space. `seen` keeps the ids of its parts for other words."""
-        ids: tuple[int, ...] = ()
-        pieces = re.split("(" + "|".join(map(re.escape, self.special)) + ")", word) if any(t in word for t in self.special) else (word,)
-        for piece in pieces:
+    #: The merges as arrays: sorted pairs, their ranks, and the new id of each rank.
+    pairs: tuple[np.ndarray, np.ndarray, np.ndarray]
+    #: Cuts special tokens out of a word.
+    splitter: re.Pattern
+
+    def parts(self, word: str) -> list[str]:
+        """The normalised parts and special tokens of a word without white space."""
+        found = []
+        for piece in self.splitter.split(word):
             if piece in self.special:
-                ids += (self.special[piece],)
-                continue
-            # Lower-casing here knows no final form of sigma.
-            for part in PART.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()):
-                if part not in seen:
-                    seen[part] = self.merge(part.encode())
-                ids += seen[part]
-        return ids
-
-    def merge(self, part: bytes) -> tuple[int, ...]:
-        """The ids of a part: its bytes, merged pair by pair, lowest rank first, then leftmost."""
-        ids = [self.inside[b] for b in part]
-        ids[-1] = self.at_end[part[-1]]
-        if len(ids) > LONG_PART:
-            return self.merge_long(ids)
-        rank = self.merges.get
-        found = [rank(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
-        while found and (best := min(found)) is not NO_MERGE:
-            i = found.index(best)
-            ids[i:i + 2] = [best[1]]
-            del found[i]
-            if i:
-                found[i - 1] = rank((ids[i - 1], ids[i]), NO_MERGE)
-            if i < len(found):
-                found[i] = rank((ids[i], ids[i + 1]), NO_MERGE)
-        return tuple(ids)
-
-    def merge_long(self, ids: list[int]) -> tuple[int, ...]:
-        """The same merges from a queue, in time near to the part's length."""
+                found.append(piece)
+            else:
+                # Lower-casing here knows no final form of sigma.
+                found += PART.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+        return found
+
+    def encode(self, words: list[str], seen: dict[str, tuple[int, ...]]) -> list[tuple[int, ...]]:
+        """The ids of many words. `seen` keeps the ids of their parts for later words."""
+        split = [self.parts(w) for w in words]
+        new = list(set().union(*split) - seen.keys())
+        short = [p for p in new if p not in self.special and len(p.encode()) <= LONG_PART]
+        seen.update(zip(short, self.merge([p.encode() for p in short])))
+        for part in set(new) - set(short):
+            seen[part] = (self.special[part],) if part in self.special else self.merge_long(part.encode())
+        return [seen[own[0]] if len(own) == 1 else tuple(i for p in own for i in seen[p]) for own in split]
+
+    def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or NO_MERGE."""
+        key = (a << 32) + b
+        at = np.minimum(np.searchsorted(self.pairs[0], key), len(self.pairs[0]) - 1)
+        return np.where((self.pairs[0][at] == key) & (a >= 0) & (b >= 0), self.pairs[1][at], NO_MERGE)
+
+    def merge(self, parts: list[bytes]) -> list[tuple[int, ...]]:
+        """The ids of many parts: their bytes, merged pair by pair, lowest rank first, then leftmost.
+
+        Each round merges one pair in every part that still has one.
+        """
+        if not parts:
+            return []
+        width = max(map(len, parts)) + 1
+        ids = np.full((len(parts), width), -1, np.int64)
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        ids[np.arange(width) < lengths[:, None]] = np.array(self.inside)[np.frombuffer(b"".join(parts), np.uint8)]
+        ids[np.arange(len(parts)), lengths - 1] = np.array(self.at_end)[[p[-1] for p in parts]]
+        ranks = np.full_like(ids, NO_MERGE)
+        ranks[:, :-1] = self.rank(ids[:, :-1], ids[:, 1:])
+        result, alive, columns = ids.copy(), np.arange(len(parts)), np.arange(width)
+        while True:
+            at = ranks.argmin(1)
+            best = np.take_along_axis(ranks, at[:, None], 1)[:, 0]
+            on = best != NO_MERGE
+            result[alive[~on]] = ids[~on]
+            if not on.any():
+                break
+            alive, ids, ranks, at, best = alive[on], ids[on], ranks[on], at[on], best[on]
+            rows = np.arange(len(alive))
+            shifted = np.minimum(columns + (columns > at[:, None]), width - 1)
+            ids, ranks = np.take_along_axis(ids, shifted, 1), np.take_along_axis(ranks, shifted, 1)
+            ids[rows, at] = self.pairs[2][best]
+            ranks[rows, at] = self.rank(ids[rows, at], ids[rows, at + 1])
+            before = np.flatnonzero(at > 0)
+            left = at[before] - 1
+            ranks[before, left] = self.rank(ids[before, left], ids[before, left + 1])
+        counts = (result >= 0).sum(1).tolist()
+        return [tuple(own[:n]) for own, n in zip(result.tolist(), counts)]
+
+    def merge_long(self, part: bytes) -> tuple[int, ...]:
+        """The same merges for one part from a queue, in time near to its length."""
+        ids = [*(self.inside[b] for b in part[:-1]), self.at_end[part[-1]]]
         n, merges = len(ids), self.merges
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         queue: list[tuple] = []
@@ -142,8 +175,11 @@ def load_vocabulary(path: str) -> Vocabulary:
     by_id = {i: t for t, i in (ids | special).items()}
     symbols = byte_symbols()
     merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(stored["model"]["merges"])}
+    pairs = np.array([(a << 32) + b for a, b in merges], np.int64)
+    order, made = np.argsort(pairs), np.array([new for _, new in merges.values()], np.int64)
     return Vocabulary([by_id.get(i, "") for i in range(max(by_id) + 1)], special, [ids[s] for s in symbols],
-                      [ids[s + WORD_END] for s in symbols], merges)
+                      [ids[s + WORD_END] for s in symbols], merges, (pairs[order], order, made),
+                      re.compile("(" + "|".join(map(re.escape, special)) + ")"))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +205,8 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
     spark = texts.sparkSession
     frequent = (texts.mapInArrow(count_words, "word string, n long").groupBy("word")
                 .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).select("word").toArrow())
-    parts: dict[str, tuple[int, ...]] = {}
-    flat = compile_lexicon({w.encode(): vocabulary.encode(w, parts) for w in frequent.column("word").to_pylist()})
+    words = frequent.column("word").to_pylist()
+    flat = compile_lexicon({w.encode(): ids for w, ids in zip(words, vocabulary.encode(words, {}))})
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     store, folder = fs.FileSystem.from_uri(checkpoint_dir(spark))
     with store.open_output_stream(f"{folder}/{name}") as file:
@@ -190,8 +226,10 @@ def encode_batches(vocabulary, lexicon_file: str, columns: list[str]):
                 if len(seen) > CACHE_WORDS:
                     seen.clear()
             new = list(set().union(*texts) - ids_of.keys())
-            for word, number in zip(new, lexicon.numbers([w.encode() for w in new]).tolist()):
-                ids_of[word] = lexicon.outputs(number) if number >= 0 else vocabulary.value.encode(word, parts)
+            numbers = lexicon.numbers([w.encode() for w in new]).tolist()
+            ids_of.update((w, lexicon.outputs(n)) for w, n in zip(new, numbers) if n >= 0)
+            unseen = [w for w, n in zip(new, numbers) if n < 0]
+            ids_of.update(zip(unseen, vocabulary.value.encode(unseen, parts)))
             ids = [[i for w in words for i in ids_of[w]] for words in texts]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns),
                                               pa.array(ids, pa.list_(pa.int32()))], [*columns, "token_ids"])

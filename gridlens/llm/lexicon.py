@@ -57,6 +57,7 @@ class Lexicon:
     """Looks up many words at once in a compiled lexicon."""
 
     def __init__(self, flat: np.ndarray):
+        flat = flat.view(np.ndarray)
         n, words, self.root = (int(x) for x in flat[:3])
         self.keys, self.targets, self.before = flat[3:3 + 3 * n].reshape(3, n)
         self.bounds = flat[3 + 3 * n:4 + 3 * n + words]
