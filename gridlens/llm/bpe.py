@@ -18,9 +18,11 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark import SparkFiles
@@ -39,7 +41,7 @@ CONTROLS = re.compile("[\x1c-\x1f]")
 WORD_END = "</w>"
 LEXICON_WORDS = 65536
 #: Words that a task remembers between batches.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 50_000
 #: Parts of more bytes are merged with a queue.
 LONG_PART = 48
 NO_MERGE = 2 ** 62
@@ -215,6 +217,21 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
     return name
 
 
+def joined_ids(texts: list[list[str]], ids_of: dict[str, tuple[int, ...]]) -> pa.ListArray:
+    """The ids of every text's words, one list per text."""
+    words = list(set().union(*texts))
+    number = dict(zip(words, range(len(words))))
+    own = [ids_of[w] for w in words]
+    lengths = np.fromiter(map(len, own), np.int64, len(own))
+    flat = np.fromiter(chain.from_iterable(own), np.int32, lengths.sum())
+    used = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+    n = lengths[used]
+    ends = np.append(0, np.cumsum(n))
+    ids = flat[np.arange(ends[-1]) + np.repeat((np.cumsum(lengths) - lengths)[used] - ends[:-1], n)]
+    bounds = ends[np.cumsum([0, *map(len, texts)])]
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+
+
 def encode_batches(vocabulary, lexicon_file: str, columns: list[str]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(np.load(SparkFiles.get(lexicon_file), mmap_mode="r"))
@@ -230,9 +247,8 @@ def encode_batches(vocabulary, lexicon_file: str, columns: list[str]):
             ids_of.update((w, lexicon.outputs(n)) for w, n in zip(new, numbers) if n >= 0)
             unseen = [w for w, n in zip(new, numbers) if n < 0]
             ids_of.update(zip(unseen, vocabulary.value.encode(unseen, parts)))
-            ids = [[i for w in words for i in ids_of[w]] for words in texts]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns),
-                                              pa.array(ids, pa.list_(pa.int32()))], [*columns, "token_ids"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), joined_ids(texts, ids_of)],
+                                             [*columns, "token_ids"])
     return encode
 
 
@@ -253,8 +269,10 @@ def decode_ids(ids: str = "token_ids", vocabulary: str | None = None):
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(known, pa.string())
         for batch in batches:
-            yield pa.array([None if own is None else " ".join([known[i] for i in own]) for own in batch.to_pylist()],
-                           pa.string())
+            bounds = batch.offsets.to_numpy()
+            words = pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), tokens.take(batch.flatten()))
+            yield pc.if_else(batch.is_null(), pa.scalar(None, pa.string()), pc.binary_join(words, " "))
 
     return decode(ids)
