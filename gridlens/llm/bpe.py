@@ -39,7 +39,7 @@ WHITE = regex.compile(r"\p{White_Space}+")
 #: Controls that str.split takes for white space and Unicode doesn't.
 CONTROLS = re.compile("[\x1c-\x1f]")
 WORD_END = "</w>"
-LEXICON_WORDS = 65536
+LEXICON_WORDS = 262_144
 #: Words that a task remembers between batches.
 CACHE_WORDS = 50_000
 #: Parts of more bytes are merged with a queue.
@@ -76,7 +76,8 @@ class Vocabulary:
                 found.append(piece)
             else:
                 # Lower-casing here knows no final form of sigma.
-                found += PART.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+                plain = piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")
+                found += PART.findall(plain.lower())
         return found
 
     def encode(self, words: list[str], seen: dict[str, tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -208,7 +209,11 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
     frequent = (texts.mapInArrow(count_words, "word string, n long").groupBy("word")
                 .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).select("word").toArrow())
     words = frequent.column("word").to_pylist()
-    flat = compile_lexicon({w.encode(): ids for w, ids in zip(words, vocabulary.encode(words, {}))})
+    entries: dict[bytes, tuple[int, ...]] = {}
+    for first in range(0, len(words), 16384):
+        some = words[first:first + 16384]
+        entries.update(zip([w.encode() for w in some], vocabulary.encode(some, {})))
+    flat = compile_lexicon(entries)
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     store, folder = fs.FileSystem.from_uri(checkpoint_dir(spark))
     with store.open_output_stream(f"{folder}/{name}") as file:
