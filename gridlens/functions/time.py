@@ -26,7 +26,8 @@ def parse_year_first(col: Column) -> Column:
     fail instead of turning silently into null.
     """
     text = col.cast("string")
+    known = text.rlike(r"^\s*[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?\s*$")
     dashed = F.regexp_replace(text, r"^\s*([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})", "$1-$2-$3")
     parsed = dashed.try_cast("timestamp_ntz")
     failure = F.raise_error(F.concat(F.lit("unparsable date text: "), text))
-    return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
+    return F.when(text.isNotNull() & (parsed.isNull() | ~known), failure).otherwise(parsed)

@@ -283,12 +283,14 @@ def request_geolocation(spark: SparkSession, base_dir: str, cfg: ReportConfig =
 def service_request_report(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The enriched requests table (33 columns, latitude and longitude)."""
     t = _t(spark, base_dir)
+    quality.require_inputs({n: t.raw(n) for n in INPUT_TABLES})
     return report.service_request_report(t, cfg)
 
 
 def repeated_description_report(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The enriched requests whose description repeats (33 columns, UTM coordinates)."""
     t = _t(spark, base_dir)
+    quality.require_inputs({n: t.raw(n) for n in INPUT_TABLES})
     return report.repeated_description_report(t, cfg)
 
 
@@ -385,8 +387,13 @@ def _stream_dirs(spark: SparkSession, label: str, out: str | None, checkpoint: s
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The table as a stream: every file of its folder, now and later, or the one file it is."""
     from gridlens.schemas import INPUT_SCHEMAS
+    from gridlens.sources.sinks import is_folder
+    from gridlens.sources.tables import table_path
     from gridlens.streaming.jobs import table_stream
+    if is_folder(spark, table_path(base_dir, name)):
+        return table_stream(spark, table_path(base_dir, name), INPUT_SCHEMAS[name])
     return table_stream(spark, base_dir, INPUT_SCHEMAS[name], file_glob=f"{name}.parquet")
 
 

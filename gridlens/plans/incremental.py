@@ -112,7 +112,7 @@ def refresh_extract(spark: SparkSession, path: str, tables: Mapping[str, DataFra
         return kept.unionByName(fresh)
 
     # The touched request ids drive which buckets are rewritten.
-    replace_in_buckets(spark, path, merged, touched, ["request_id"], buckets)
+    replace_in_buckets(spark, path, merged, touched, ["request_id"], buckets, schema=fresh.schema)
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

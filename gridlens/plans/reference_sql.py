@@ -287,7 +287,8 @@ FROM group_info g
 CRITICAL_REQUESTS_STREAM_SQL = f"""
 SELECT o.request_id, o.cpu_code, o.order_seq, o.consumer_id, g.group_id
 FROM service_orders o
-JOIN consumer_groups g ON g.consumer_id = o.consumer_id AND g.valid_to IS NULL
+JOIN (SELECT DISTINCT consumer_id, group_id FROM consumer_groups WHERE valid_to IS NULL) g
+  ON g.consumer_id = o.consumer_id
 WHERE g.group_id IN (SELECT group_id FROM ({WATCHED_GROUPS}) w)
 """
 
@@ -512,8 +513,8 @@ SELECT r.crew_id, r.crew_type, c.description AS crew_name, CAST(r.service_starte
        count(*) AS work_rows, count(DISTINCT (r.request_id, r.cpu_code, r.order_seq)) AS orders,
        sum(r.km_end - r.km_start) AS km_travelled
 FROM order_resources r
-LEFT JOIN order_codes c
-  ON c.kind = 'CREW' AND c.scope = r.crew_type AND c.code = CAST(r.crew_id AS VARCHAR)
+LEFT JOIN (SELECT DISTINCT scope, code, description FROM order_codes WHERE kind = 'CREW') c
+  ON c.scope = r.crew_type AND c.code = CAST(r.crew_id AS VARCHAR)
 WHERE r.service_started_at IS NOT NULL
 GROUP BY r.crew_id, r.crew_type, c.description, CAST(r.service_started_at AS DATE)
 """

@@ -73,15 +73,19 @@ def publish_outputs(spark, tables: Mapping[str, DataFrame], out_dir: str, run_id
     The inputs are checked against their declared schemas before any work. Both tables come
     from one enriched plan, persisted at the branch so it is computed once for the two writes.
     Each write replaces its folder; any error propagates and the marker (written last, under
-    `_markers/<run_id>`) is then never created. A rerun overwrites partial output. Returns one row
+    `_markers/<run_id>`) is then never created. A rerun overwrites partial output; a run id
+    that has completed can't be used again, so a marker never stands beside a failed write. Returns one row
     per output with the row count of a fresh read.
     """
     from pyspark.sql import functions as F
     from pyspark.storagelevel import StorageLevel
 
     from gridlens.plans.quality import require_inputs
-    from gridlens.sources.sinks import write_empty_marker
+    from gridlens.sources.sinks import path_exists, write_empty_marker
 
+    marker = f"{out_dir}/_markers/{run_id}"
+    if path_exists(spark, marker):
+        raise FileExistsError(f"run {run_id} has completed before; publish again under a new run id")
     require_inputs(tables)
     enriched = enriched_requests(tables, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -93,7 +97,7 @@ def publish_outputs(spark, tables: Mapping[str, DataFrame], out_dir: str, run_id
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     finally:
         enriched.unpersist()
-    write_empty_marker(spark, f"{out_dir}/_markers/{run_id}")
+    write_empty_marker(spark, marker)
     counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("output"), "rows") for name in outputs]
     return counts[0].unionByName(counts[1])

@@ -107,3 +107,10 @@ def test_staged_latlon_matches_anchors(spark):
     for (_, _, la, lo), row in zip(ANCHORS, got):
         assert abs(row["latitude"] - la) < 1e-8 and abs(row["longitude"] - lo) < 1e-8
         assert list(row.asDict()) == ["e", "n", "latitude", "longitude"]
+
+
+@pytest.mark.parametrize("text", ["202501", "2025", "2025-01-01 10:00:00+03:00"])
+def test_date_text_in_other_forms_fails(spark, text):
+    from gridlens.functions.time import parse_year_first
+    with pytest.raises(Exception):
+        spark.createDataFrame([(text,)], "t string").select(parse_year_first(F.col("t"))).collect()

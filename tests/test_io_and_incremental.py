@@ -11,6 +11,7 @@ from gridlens.plans import incremental, report
 from gridlens.schemas import INPUT_SCHEMAS, ORDER_COLUMNS
 from gridlens.sources.sinks import parquet_sink
 from gridlens.sources.workbook import first_sheet_rows, workbook_scan
+from gridlens import jobs
 from gridlens.streaming import jobs as streams
 from tests.builders import T0, frame, order, tables
 
@@ -207,3 +208,12 @@ def test_upsert_into_empty_table(spark, scratch):
     assert incremental.read_latest_orders(spark, path).count() == 0
     incremental.merge_latest_orders(spark, path, frame(spark, "service_orders", [order(1), order(1)]), buckets=4)
     assert incremental.read_latest_orders(spark, path).count() == 1
+
+
+def test_stream_reads_every_file_of_a_folder_table_and_later_ones(spark, data_dir, scratch):
+    notes = spark.read.parquet(f"{data_dir}/sf0.001/order_notes.parquet")
+    notes.repartition(3).write.parquet(f"{scratch}/order_notes.parquet")
+    where = dict(out=f"{scratch}/out", checkpoint=f"{scratch}/progress")
+    assert jobs.note_tags_stream(spark, scratch, **where).count() == notes.count()
+    notes.limit(5).coalesce(1).write.mode("append").parquet(f"{scratch}/order_notes.parquet")
+    assert jobs.note_tags_stream(spark, scratch, **where).count() == notes.count() + 5
