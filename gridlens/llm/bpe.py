@@ -14,11 +14,9 @@ import os
 import re
 import unicodedata
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +27,27 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.lexicon import Lexicon, compile_lexicon
+from gridlens.llm.lexicon import Lexicon, compile_lexicon, string_bytes
 from gridlens.llm.words import small_batches
 from gridlens.session import checkpoint_dir
 
-#: How the vocabulary's tokenizer splits normalised words into parts.
-PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: How the vocabulary's tokenizer splits normalised words into parts; a line feed ends a word.
+PART = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WHITE = regex.compile(r"\p{White_Space}+")
-#: Controls that str.split takes for white space and Unicode doesn't.
-CONTROLS = re.compile("[\x1c-\x1f]")
+#: Controls that Arrow takes for white space and Unicode doesn't.
+CONTROLS = "[\x1c-\x1f]"
 WORD_END = "</w>"
 LEXICON_WORDS = 262_144
-#: Words that a task remembers between batches.
-CACHE_WORDS = 50_000
+#: Words that a task counts at a time.
+COUNTED_WORDS = 2_000_000
+#: Bytes of text that are encoded at a time.
+BATCH_BYTES = 4 << 20
+#: Parts that are merged at a time.
+MERGED_PARTS = 8192
 #: Parts of more bytes are merged with a queue.
 LONG_PART = 48
 NO_MERGE = 2 ** 62
+IDS = pa.list_(pa.int32())
 
 
 def byte_symbols() -> list[str]:
@@ -68,10 +71,10 @@ class Vocabulary:
     #: Cuts special tokens out of a word.
     splitter: re.Pattern
 
-    def parts(self, word: str) -> list[str]:
-        """The normalised parts and special tokens of a word without white space."""
+    def parts(self, words: list[str]) -> list[str]:
+        """The normalised parts and special tokens of words without white space, a line feed after each word."""
         found = []
-        for piece in self.splitter.split(word):
+        for piece in self.splitter.split("\n".join([*words, ""])):
             if piece in self.special:
                 found.append(piece)
             else:
@@ -80,15 +83,18 @@ class Vocabulary:
                 found += PART.findall(plain.lower())
         return found
 
-    def encode(self, words: list[str], seen: dict[str, tuple[int, ...]]) -> list[tuple[int, ...]]:
-        """The ids of many words. `seen` keeps the ids of their parts for later words."""
-        split = [self.parts(w) for w in words]
-        new = list(set().union(*split) - seen.keys())
-        short = [p for p in new if p not in self.special and len(p.encode()) <= LONG_PART]
-        seen.update(zip(short, self.merge([p.encode() for p in short])))
-        for part in set(new) - set(short):
-            seen[part] = (self.special[part],) if part in self.special else self.merge_long(part.encode())
-        return [seen[own[0]] if len(own) == 1 else tuple(i for p in own for i in seen[p]) for own in split]
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of every word, one list per word."""
+        parts = pa.array(self.parts(words.to_pylist()), pa.string()).dictionary_encode()
+        different = parts.dictionary
+        known = {"\n": (), **{token: (i,) for token, i in self.special.items()}}
+        short = pc.and_(pc.less_equal(pc.binary_length(different), LONG_PART),
+                        pc.invert(pc.is_in(different, pa.array(known, pa.string()))))
+        others = [known[p] if p in known else self.merge_long(p.encode())
+                  for p in different.filter(pc.invert(short)).to_pylist()]
+        ids = either(short, self.merge(different.filter(short)), pa.array(others, IDS)).take(parts.indices)
+        ends = np.flatnonzero(parts.indices.to_numpy() == pc.index(different, "\n").as_py()) + 1
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.append(0, ends))), ids.values)
 
     def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge, or NO_MERGE."""
@@ -96,18 +102,21 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs[0], key), len(self.pairs[0]) - 1)
         return np.where((self.pairs[0][at] == key) & (a >= 0) & (b >= 0), self.pairs[1][at], NO_MERGE)
 
-    def merge(self, parts: list[bytes]) -> list[tuple[int, ...]]:
-        """The ids of many parts: their bytes, merged pair by pair, lowest rank first, then leftmost.
-
-        Each round merges one pair in every part that still has one.
-        """
-        if not parts:
-            return []
-        width = max(map(len, parts)) + 1
+    def merge(self, parts: pa.Array) -> pa.Array:
+        """The ids of many parts: their bytes, merged pair by pair, lowest rank first, then leftmost."""
+        lengths = pc.binary_length(parts).to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        merged = [self.merge_similar(parts.take(pa.array(order[i:i + MERGED_PARTS])))
+                  for i in range(0, len(order), MERGED_PARTS)]
+        return pa.concat_arrays([*merged, pa.array([], IDS)]).take(pa.array(np.argsort(order)))
+
+    def merge_similar(self, parts: pa.Array) -> pa.Array:
+        """The same for parts of similar lengths. Each round merges one pair in every part that still has one."""
+        starts, lengths, data = string_bytes(parts)
+        width = lengths.max() + 1
         ids = np.full((len(parts), width), -1, np.int64)
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        ids[np.arange(width) < lengths[:, None]] = np.array(self.inside)[np.frombuffer(b"".join(parts), np.uint8)]
-        ids[np.arange(len(parts)), lengths - 1] = np.array(self.at_end)[[p[-1] for p in parts]]
+        ids[np.arange(width) < lengths[:, None]] = np.array(self.inside)[data[starts[0]:starts[-1] + lengths[-1]]]
+        ids[np.arange(len(parts)), lengths - 1] = np.array(self.at_end)[data[starts + lengths - 1]]
         ranks = np.full_like(ids, NO_MERGE)
         ranks[:, :-1] = self.rank(ids[:, :-1], ids[:, 1:])
         result, alive, columns = ids.copy(), np.arange(len(parts)), np.arange(width)
@@ -127,8 +136,9 @@ class Vocabulary:
             before = np.flatnonzero(at > 0)
             left = at[before] - 1
             ranks[before, left] = self.rank(ids[before, left], ids[before, left + 1])
-        counts = (result >= 0).sum(1).tolist()
-        return [tuple(own[:n]) for own, n in zip(result.tolist(), counts)]
+        used = result >= 0
+        bounds = np.append(0, np.cumsum(used.sum(1))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(result[used].astype(np.int32)))
 
     def merge_long(self, part: bytes) -> tuple[int, ...]:
         """The same merges for one part from a queue, in time near to its length."""
@@ -159,9 +169,19 @@ class Vocabulary:
         return tuple(i for i in ids if i >= 0)
 
 
-def split_words(text: str) -> list[str]:
-    """Splits at Unicode white space, which str.split does unless separator controls occur."""
-    return [w for w in WHITE.split(text) if w] if CONTROLS.search(text) else text.split()
+def either(mask: pa.Array, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """The rows of two arrays in the order in which `mask` asks for one or the other."""
+    chosen = mask.to_numpy(zero_copy_only=False)
+    at = np.where(chosen, np.cumsum(chosen) - 1, len(where_true) + np.cumsum(~chosen) - 1)
+    return pa.concat_arrays([where_true, where_false]).take(pa.array(at))
+
+
+def split_words(texts: pa.Array) -> pa.Array:
+    """The words of every text, split at Unicode white space; there can be empty ones at both ends."""
+    texts = texts.fill_null("")
+    if pc.any(pc.match_substring_regex(texts, CONTROLS)).as_py():
+        return pa.array([WHITE.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(texts)
 
 
 def default_vocabulary() -> str:
@@ -187,18 +207,16 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """text -> words with their counts; a word may come several times from a task."""
-    found: Counter = Counter()
+    waiting: list[pa.Array] = []
 
     def flush() -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                          ["word", "n"])
-        found.clear()
-        return rows
+        found = pa.chunked_array(waiting, pa.string()).value_counts()
+        waiting.clear()
+        return pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
     for batch in small_batches(batches, "text"):
-        for text in batch.column("text").to_pylist():
-            found.update(split_words(text or ""))
-        if len(found) > 2 * CACHE_WORDS:
+        waiting.append(split_words(batch.column("text")).flatten())
+        if sum(map(len, waiting)) > COUNTED_WORDS:
             yield flush()
     yield flush()
 
@@ -208,11 +226,11 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
     spark = texts.sparkSession
     frequent = (texts.mapInArrow(count_words, "word string, n long").groupBy("word")
                 .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).select("word").toArrow())
-    words = frequent.column("word").to_pylist()
+    words = frequent.column("word").combine_chunks()
     entries: dict[bytes, tuple[int, ...]] = {}
     for first in range(0, len(words), 16384):
-        some = words[first:first + 16384]
-        entries.update(zip([w.encode() for w in some], vocabulary.encode(some, {})))
+        some = words.slice(first, 16384)
+        entries.update(zip(some.cast("binary").to_pylist(), map(tuple, vocabulary.encode(some).to_pylist())))
     flat = compile_lexicon(entries)
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     store, folder = fs.FileSystem.from_uri(checkpoint_dir(spark))
@@ -222,38 +240,20 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
     return name
 
 
-def joined_ids(texts: list[list[str]], ids_of: dict[str, tuple[int, ...]]) -> pa.ListArray:
-    """The ids of every text's words, one list per text."""
-    words = list(set().union(*texts))
-    number = dict(zip(words, range(len(words))))
-    own = [ids_of[w] for w in words]
-    lengths = np.fromiter(map(len, own), np.int64, len(own))
-    flat = np.fromiter(chain.from_iterable(own), np.int32, lengths.sum())
-    used = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
-    n = lengths[used]
-    ends = np.append(0, np.cumsum(n))
-    ids = flat[np.arange(ends[-1]) + np.repeat((np.cumsum(lengths) - lengths)[used] - ends[:-1], n)]
-    bounds = ends[np.cumsum([0, *map(len, texts)])]
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-
-
 def encode_batches(vocabulary, lexicon_file: str, columns: list[str]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(np.load(SparkFiles.get(lexicon_file), mmap_mode="r"))
-        ids_of: dict[str, tuple[int, ...]] = {}
-        parts: dict[str, tuple[int, ...]] = {}
-        for batch in small_batches(batches, "_text"):
-            texts = [split_words(text or "") for text in batch.column("_text").to_pylist()]
-            for seen in (ids_of, parts):
-                if len(seen) > CACHE_WORDS:
-                    seen.clear()
-            new = list(set().union(*texts) - ids_of.keys())
-            numbers = lexicon.numbers([w.encode() for w in new]).tolist()
-            ids_of.update((w, lexicon.outputs(n)) for w, n in zip(new, numbers) if n >= 0)
-            unseen = [w for w, n in zip(new, numbers) if n < 0]
-            ids_of.update(zip(unseen, vocabulary.value.encode(unseen, parts)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), joined_ids(texts, ids_of)],
-                                             [*columns, "token_ids"])
+        for batch in small_batches(batches, "_text", BATCH_BYTES):
+            texts = split_words(batch.column("_text"))
+            words = texts.flatten().dictionary_encode()
+            numbers = lexicon.numbers(*string_bytes(words.dictionary))
+            known = pa.array(numbers >= 0)
+            unseen = vocabulary.value.encode(words.dictionary.filter(pc.invert(known)))
+            ids = either(known, lexicon.outputs(numbers[numbers >= 0]), unseen).take(words.indices)
+            bounds = ids.offsets.take(pc.subtract(texts.offsets, texts.offsets[0]))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.ListArray.from_arrays(bounds, ids.values)],
+                [*columns, "token_ids"])
     return encode
 
 

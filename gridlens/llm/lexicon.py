@@ -7,10 +7,19 @@ sum along a path is the word's number, and the number leads to the word's token
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 END = 256
 
 
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and length of every string, and the bytes that they point into."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[strings.offset:strings.offset + len(strings) + 1] if offsets else np.zeros(1)
+    bounds = bounds.astype(np.int64)
+    return bounds[:-1], np.diff(bounds), np.frombuffer(data or b"", np.uint8)
+
+
 def compile_lexicon(entries: dict[bytes, tuple[int, ...]]) -> np.ndarray:
     """Words with their ids -> three header cells, the transitions (key, target, before) and the ids.
 
@@ -63,14 +72,12 @@ class Lexicon:
         self.bounds = flat[3 + 3 * n:4 + 3 * n + words]
         self.ids = flat[4 + 3 * n + words:]
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Each word's number, or -1 where the lexicon hasn't got it."""
-        found = np.full(len(words), -1, np.int64)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        starts = np.cumsum(lengths) - lengths
-        data = np.frombuffer(b"".join(words) + b"\0", np.uint8).astype(np.int64)
-        alive, state = np.arange(len(words)), np.full(len(words), self.root)
-        number, depth = np.zeros(len(words), np.int64), 0
+    def numbers(self, starts: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Each word's number, or -1 where the lexicon hasn't got it. Word i is data[starts[i]:][:lengths[i]]."""
+        found = np.full(len(starts), -1, np.int64)
+        data = np.append(data, np.uint8(0))
+        alive, state = np.arange(len(starts)), np.full(len(starts), self.root)
+        number, depth = np.zeros(len(starts), np.int64), 0
         while len(alive) and len(self.keys):
             ended = lengths[alive] == depth
             key = state * 512 + np.where(ended, END, data[np.minimum(starts[alive] + depth, len(data) - 1)])
@@ -82,5 +89,10 @@ class Lexicon:
             alive, state, number, depth = alive[on], self.targets[edge[on]], number[on], depth + 1
         return found
 
-    def outputs(self, number: int) -> tuple[int, ...]:
-        return tuple(self.ids[self.bounds[number]:self.bounds[number + 1]].tolist())
+    def outputs(self, numbers: np.ndarray) -> pa.Array:
+        """The ids of the words with these numbers, one list per word."""
+        starts = self.bounds[numbers]
+        lengths = self.bounds[numbers + 1] - starts
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids.astype(np.int32)))

@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,8 +86,8 @@ def test_tokens_equal_the_library(docs, no_docs):
 
 def test_long_parts_merge_like_short_ones():
     known = load_vocabulary(default_vocabulary())
-    parts = [b"internationalisation", b"aaaaaaaaaaaaaaa", b"x", "größenwahn".encode()]
-    assert known.merge(parts) == [known.merge_long(p) for p in parts]
+    parts = ["internationalisation", "aaaaaaaaaaaaaaa", "x", "größenwahn"]
+    assert known.merge(pa.array(parts)).to_pylist() == [list(known.merge_long(p.encode())) for p in parts]
 
 
 def test_mix_meets_targets_and_repeats_itself(spark, no_docs):
