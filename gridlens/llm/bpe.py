@@ -41,7 +41,7 @@ LEXICON_WORDS = 262_144
 #: Words that a task counts at a time.
 COUNTED_WORDS = 2_000_000
 #: Bytes of text that are encoded at a time.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Parts that are merged at a time.
 MERGED_PARTS = 8192
 #: Parts of more bytes are merged with a queue.
