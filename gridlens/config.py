@@ -52,11 +52,6 @@ class ReportConfig:
     kind_subtype: str = "SUBTYPE"
     kind_completion: str = "COMPLETION"
     kind_crew: str = "CREW"
-    # Skew handling: keys with at least this many rows (at most `hot_key_top` of them) are split
-    # over `salt_buckets` tasks in the large joins; null keys are always spread.
-    hot_key_min_rows: int = 1_000_000
-    hot_key_top: int = 32
-    salt_buckets: int = 32
 
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)

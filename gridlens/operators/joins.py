@@ -48,35 +48,17 @@ def fallback_value(preferred: Column, fallback: Column, default: Column, present
     return F.when(present, F.coalesce(preferred, fallback, default))
 
 
-def hot_keys(df: DataFrame, key: str, top: int, min_rows: int) -> list:
-    """The at most `top` most frequent non-null values of `key` having `min_rows` rows or more.
+def skew_safe_left_join(df: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join on one key that stays balanced when null or a few keys hold a large share of the rows.
 
-    One partial aggregate over the key column and a top-k; the list returned to the driver is
-    bounded by `top` values.
+    Rows with a null key match nothing; a second join key, a hash of the row, spreads them over all
+    tasks. It is 0 for every other row. No earlier partitioning of either side covers both keys, so both
+    inputs come straight from a shuffle, which is what adaptive execution needs to split a hot key. A
+    small `dim` is still broadcast. The result equals `left_join(df, dim, [(left_key, right_key)])`.
     """
-    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    rows = counted.where(F.col("__rows") >= min_rows).orderBy(F.col("__rows").desc()).limit(top).collect()
-    return [r[0] for r in rows]
-
-
-def skew_safe_left_join(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
-                        hot: list | None = None, salts: int = 32) -> DataFrame:
-    """Left join on one key that stays balanced when a few keys hold a large share of the rows.
-
-    Without hot keys this is a plain left join: the planner broadcasts a small side from its
-    measured size, and adaptive execution splits skewed partitions (null keys included). With hot
-    keys, rows whose key is hot or null (nulls never match) are spread over `salts` sub-keys by a
-    hash of the whole row, and the right-hand rows of hot keys are replicated once per sub-key, so
-    each hot key is joined by `salts` tasks instead of one. The result equals
-    `left_join(df, dim, [(left_key, right_key)])`.
-    """
-    if not hot:
-        return left_join(df, dim, [(left_key, right_key)])
-    is_hot = F.col(left_key).isin(list(hot))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    left = df.withColumn("__salt", F.when(is_hot | F.col(left_key).isNull(), spread).otherwise(F.lit(0)))
-    replicas = F.when(F.col(right_key).isin(list(hot)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0)))
-    right = dim.withColumn("__rsalt", F.explode(replicas))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    left = df.withColumn("__salt", F.when(F.col(left_key).isNull(), row_hash).otherwise(F.lit(0)))
+    # An exploded 0, because the optimizer would fold a plain one out of the join keys.
+    right = dim.withColumn("__rsalt", F.explode(F.array(F.lit(0).cast("long"))))
     cond = (F.col(left_key) == F.col(right_key)) & (F.col("__salt") == F.col("__rsalt"))
     return left.join(right, cond, "left").drop(right_key, "__salt", "__rsalt")

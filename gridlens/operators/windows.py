@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.operators.joins import skew_safe_left_join
 from gridlens.session import reliable_checkpoint
 
 
@@ -21,18 +22,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def keep_repeated(df: DataFrame, col: str, count_col: str | None = None, hot: list | None = None,
-                  salts: int = 32) -> DataFrame:
+def keep_repeated(df: DataFrame, col: str, count_col: str | None = None) -> DataFrame:
     """Keep every row whose non-null `col` value occurs in two or more rows (exact match).
 
     Occurrences are counted with a partial aggregate and joined back, so a hot value (for
-    example boilerplate text) is never gathered into a single window task. Values listed in `hot`
-    (a short list the caller finds cheaply, e.g. from the raw notes) are salted in the join back,
-    so their rows are spread over `salts` tasks. With `count_col`, the number of occurrences is
-    added.
+    example boilerplate text) is never gathered into a single window task, and adaptive execution
+    can split it in the join. With `count_col`, the number of occurrences is added.
     """
-    from gridlens.operators.joins import skew_safe_left_join
-
     counts = (
         df.where(F.col(col).isNotNull())
         .groupBy(col)
@@ -40,7 +36,7 @@ def keep_repeated(df: DataFrame, col: str, count_col: str | None = None, hot: li
         .where(F.col("__occurrences") > 1)
     )
     keyed = counts.withColumnRenamed(col, "__repeated_value")
-    out = skew_safe_left_join(df, keyed, col, "__repeated_value", hot, salts)
+    out = skew_safe_left_join(df, keyed, col, "__repeated_value")
     out = out.where(F.col("__occurrences").isNotNull())
     if count_col is not None:
         out = out.withColumnRenamed("__occurrences", count_col)

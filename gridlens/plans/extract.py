@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
 from gridlens.operators.filters import since
-from gridlens.operators.joins import hot_keys, left_join, skew_safe_left_join
+from gridlens.operators.joins import left_join, skew_safe_left_join
 from gridlens.operators.windows import latest_per_key
 from gridlens.schemas import EXTRACT_COLUMNS, ORDER_COLUMNS, ORDER_KEY
 
@@ -105,23 +105,19 @@ def consumer_group_names(consumer_groups: DataFrame, group_info: DataFrame) -> D
     return left_join(current_groups(consumer_groups), g, [("group_id", "g_group_id")])
 
 
-def join_by_consumer(df: DataFrame, orders: DataFrame, dims: list[DataFrame],
-                     cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def join_by_consumer(df: DataFrame, dims: list[DataFrame]) -> DataFrame:
     """Left-join consumer-keyed dimensions (first column: the consumer id) to `df`.
 
     The dimensions are first combined with full outer joins on the consumer id, which yields the
     same rows as joining them one after the other, so the large side is shuffled only once. One
-    consumer can hold a large share of all orders: when `orders` has consumers above the hot-key
-    threshold (a bounded top-k), their rows and null-consumer rows are salted over several tasks;
-    otherwise the join is a plain one and adaptive execution splits any skewed partition.
+    consumer, or none, can hold a large share of all orders; the join splits such rows over tasks.
     """
     combined = dims[0].withColumnRenamed(dims[0].columns[0], "__d_consumer_id")
     for dim in dims[1:]:
         key = dim.columns[0]
         joined = combined.join(dim, combined["__d_consumer_id"] == dim[key], "full_outer")
         combined = joined.withColumn("__d_consumer_id", F.coalesce("__d_consumer_id", key)).drop(key)
-    hot = hot_keys(orders, "consumer_id", cfg.hot_key_top, cfg.hot_key_min_rows)
-    return skew_safe_left_join(df, combined, "consumer_id", "__d_consumer_id", hot, cfg.salt_buckets)
+    return skew_safe_left_join(df, combined, "consumer_id", "__d_consumer_id")
 
 
 def request_extract(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -156,5 +152,5 @@ def request_candidates(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_C
         F.col("consumer_id").alias("c_consumer_id"), "book_code", "easting", "northing")
     groups = consumer_group_names(t["consumer_groups"], t["group_info"]).select(
         F.col("consumer_id").alias("g_consumer_id"), "group_id", "group_name")
-    out = join_by_consumer(out, reported_orders(t["service_orders"], cfg), [places, groups], cfg)
+    out = join_by_consumer(out, [places, groups])
     return out.select(*EXTRACT_COLUMNS)

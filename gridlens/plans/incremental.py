@@ -1,7 +1,6 @@
 """Keeping stored results current as new data arrives, without rebuilding everything.
 
-Stored tables are laid out in key buckets; a merge rewrites only the buckets its batch touches.
-All merges are idempotent: applying the same batch again leaves the table unchanged.
+Stored tables are laid out in parts; a merge rewrites only the parts its batch touches. All merges are idempotent: applying the same batch again leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -10,51 +9,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
 from gridlens.plans.extract import latest_orders, request_extract
 from gridlens.plans.outages import outage_totals
-from gridlens.schemas import INPUT_SCHEMAS, ORDER_COLUMNS
-from gridlens.sources.sinks import (
-    BUCKET_COL,
-    path_exists,
-    read_bucketed,
-    replace_in_buckets,
-    write_bucketed,
-)
+from gridlens.schemas import ORDER_COLUMNS
+from gridlens.sources.parts import merge_parts, range_part, read_parts, store_parts
 
-DEFAULT_BUCKETS = 64
-
-# Stored per-batch outage totals; the batch id is the partition folder.
-PARTIAL_SCHEMA = "equipment_id string, class string, net_ci double, batch_id string"
+#: A stored part holds 2**20 consecutive request ids.
+RANGE_BITS = 20
 
 
 # Latest order per request ---------------------------------------------------------------------
 
-def write_latest_orders(orders: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store the latest order row per request of `orders` as a bucketed table."""
-    write_bucketed(latest_orders(orders).select(*ORDER_COLUMNS), path, ["request_id"], buckets)
+def write_latest_orders(orders: DataFrame, path: str, range_bits: int = RANGE_BITS) -> None:
+    """Store the latest order row per request of `orders`, in parts by request id."""
+    store_parts(latest_orders(orders).select(*ORDER_COLUMNS), path, range_part("request_id", range_bits))
 
 
-def merge_latest_orders(spark: SparkSession, path: str, batch: DataFrame,
-                        buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of order rows into the stored latest-order table, in place.
+def merge_latest_orders(spark: SparkSession, path: str, batch: DataFrame, range_bits: int = RANGE_BITS) -> None:
+    """Merge a batch of order rows into the stored latest-order table.
 
     New requests are inserted; a stored row is replaced when a batch row ranks higher. Because
     the rule is "keep the greatest row", merging the same batch twice changes nothing.
     """
-    def merged(existing: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_orders(existing.select(*ORDER_COLUMNS).unionByName(changes.select(*ORDER_COLUMNS)))
-
-    replace_in_buckets(spark, path, merged, batch.select(*ORDER_COLUMNS), ["request_id"], buckets,
-                       schema=INPUT_SCHEMAS["service_orders"])
+    batch = batch.select(*ORDER_COLUMNS)
+    merge_parts(batch, path, range_part("request_id", range_bits),
+                lambda stored: latest_orders(stored.unionByName(batch)).select(*ORDER_COLUMNS))
 
 
 def read_latest_orders(spark: SparkSession, path: str) -> DataFrame:
     """The stored latest-order table (also when it holds no rows yet)."""
-    schema = StructType(INPUT_SCHEMAS["service_orders"].fields + [StructField(BUCKET_COL, IntegerType())])
-    return spark.read.schema(schema).parquet(path).select(*ORDER_COLUMNS)
+    return read_parts(spark, path)
 
 
 # Outage totals folded batch by batch ---------------------------------------------------------
@@ -63,57 +49,42 @@ def fold_outage_batch(spark: SparkSession, store: str, batch_id: str, batch: Dat
                       cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add one batch of outage facts to the stored totals and return the updated totals.
 
-    Each batch's partial totals are stored under its own id (replacing any earlier attempt of the
-    same batch, so a batch applied twice counts once); the folded totals are then re-derived from
-    the partials, which are already aggregated and therefore small, and stored as a snapshot.
+    Each batch's partial totals are a part of the store under the batch's id. They replace any earlier
+    delivery of the same batch, also when nothing in the new one counts.
     """
-    partial = outage_totals(batch, cfg).withColumn("batch_id", F.lit(batch_id))
-    (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{store}/partials"))
-    totals = stored_outage_totals(spark, store, from_partials=True)
-    totals.write.mode("overwrite").parquet(f"{store}/totals")
+    store_parts(outage_totals(batch, cfg), store, F.lit(batch_id), [batch_id])
     return stored_outage_totals(spark, store)
 
 
-def stored_outage_totals(spark: SparkSession, store: str, from_partials: bool = False) -> DataFrame:
-    """The folded totals: the stored snapshot, or the sum of the stored batch partials."""
-    if not from_partials:
-        return spark.read.parquet(f"{store}/totals")
-    if not path_exists(spark, f"{store}/partials"):
-        raise FileNotFoundError(f"no outage batches stored under {store}")
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{store}/partials")
-    return partials.groupBy("equipment_id", "class").agg(F.sum("net_ci").alias("net_ci"))
+def stored_outage_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The folded totals: the sum of the stored batches' totals."""
+    return read_parts(spark, store).groupBy("equipment_id", "class").agg(F.sum("net_ci").alias("net_ci"))
 
 
 # Request extract refreshed for changed requests ----------------------------------------------
 
 def write_extract(tables: Mapping[str, DataFrame], path: str, cfg: ReportConfig = DEFAULT_CONFIG,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store the full one-row-per-request extract as a bucketed table."""
-    write_bucketed(request_extract(tables, cfg), path, ["request_id"], buckets)
+                  range_bits: int = RANGE_BITS) -> None:
+    """Store the full one-row-per-request extract, in parts by request id."""
+    store_parts(request_extract(tables, cfg), path, range_part("request_id", range_bits))
 
 
 def refresh_extract(spark: SparkSession, path: str, tables: Mapping[str, DataFrame],
                     changed_orders: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
-                    buckets: int = DEFAULT_BUCKETS) -> None:
+                    range_bits: int = RANGE_BITS) -> None:
     """Recompute the stored extract for the requests that `changed_orders` touch.
 
     `tables` hold the inputs after the new and changed orders arrived. Only the touched requests
-    are re-extracted (their orders are selected with a semi-join) and only their buckets are
+    are re-extracted (their orders are selected with a semi-join) and only their parts are
     rewritten; a request that no longer qualifies is removed. The result equals a full rebuild.
     """
     touched = changed_orders.select("request_id").distinct()
     scoped = dict(tables)
     scoped["service_orders"] = tables["service_orders"].join(touched, "request_id", "left_semi")
     fresh = request_extract(scoped, cfg)
-
-    def merged(existing: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = existing.join(touched, "request_id", "left_anti")
-        return kept.unionByName(fresh)
-
-    # The touched request ids drive which buckets are rewritten.
-    replace_in_buckets(spark, path, merged, touched, ["request_id"], buckets, schema=fresh.schema)
+    merge_parts(touched, path, range_part("request_id", range_bits),
+                lambda stored: stored.join(touched, "request_id", "left_anti").unionByName(fresh))
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    return read_bucketed(spark, path)
+    return read_parts(spark, path)

@@ -9,7 +9,7 @@ from gridlens.config import DEFAULT_CONFIG, ReportConfig
 from gridlens.functions.time import days_before, parse_year_first
 from gridlens.operators.aggregates import group_sum
 from gridlens.operators.filters import keep_not_in
-from gridlens.operators.joins import fallback_value
+from gridlens.operators.joins import fallback_value, skew_safe_left_join
 
 
 def recent(outages: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -73,11 +73,10 @@ def equipment_impact(outages: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) ->
 def attach_outage_impact(df: DataFrame, impact: DataFrame, equipment_col: str = "equipment_id",
                          out: str = "net_ci") -> DataFrame:
     """Add the impact of each row's equipment: C total, else T total, else 0; null without code."""
-    # Rows naming no equipment have null keys; adaptive execution splits that partition if large.
-    joined = df.join(impact, df[equipment_col] == impact["impact_equipment_id"], "left")
+    joined = skew_safe_left_join(df, impact, equipment_col, "impact_equipment_id")
     value = fallback_value(F.col("impact"), F.lit(None).cast("double"), F.lit(0.0),
                            F.col(equipment_col).isNotNull())
-    return joined.withColumn(out, value).drop("impact_equipment_id", "impact")
+    return joined.withColumn(out, value).drop("impact")
 
 
 def parse_reference_dates(outages: DataFrame) -> DataFrame:

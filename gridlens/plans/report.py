@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
-from gridlens.operators.joins import hot_keys
 from gridlens.operators.windows import keep_repeated, latest_per_key
 from gridlens.plans.enrich import (
     classify_requests,
@@ -44,16 +43,9 @@ def service_requests(enriched: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) ->
     return geolocate(enriched, cfg).select(*REPORT_COLUMNS).distinct()
 
 
-def hot_descriptions(notes: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> list:
-    """The most frequent note descriptions above the hot-key threshold (a short list)."""
-    return hot_keys(notes, "description", cfg.hot_key_top, cfg.hot_key_min_rows)
-
-
-def repeated_requests(enriched: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
-                      hot: list | None = None) -> DataFrame:
+def repeated_requests(enriched: DataFrame) -> DataFrame:
     """Distinct enriched rows whose non-null description is shared by another distinct row."""
-    distinct_rows = enriched.distinct()
-    return keep_repeated(distinct_rows, "description", None, hot, cfg.salt_buckets).select(*REPEATED_COLUMNS)
+    return keep_repeated(enriched.distinct(), "description").select(*REPEATED_COLUMNS)
 
 
 def service_request_report(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -61,7 +53,7 @@ def service_request_report(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAU
 
 
 def repeated_description_report(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return repeated_requests(enriched_requests(t, cfg), cfg, hot_descriptions(t["order_notes"], cfg))
+    return repeated_requests(enriched_requests(t, cfg))
 
 
 
@@ -91,7 +83,7 @@ def publish_outputs(spark, tables: Mapping[str, DataFrame], out_dir: str, run_id
     try:
         outputs = {
             "requests": service_requests(enriched, cfg),
-            "repeated_requests": repeated_requests(enriched, cfg, hot_descriptions(tables["order_notes"], cfg)),
+            "repeated_requests": repeated_requests(enriched),
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}")

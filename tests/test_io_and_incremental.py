@@ -104,10 +104,10 @@ def test_upsert_is_idempotent(spark, scratch):
     first = frame(spark, "service_orders", [order(1), order(2)])
     second = frame(spark, "service_orders", [order(1, order_seq=2, completed_at=T0), order(3)])
     path = f"{scratch}/latest"
-    incremental.write_latest_orders(first, path, buckets=4)
-    incremental.merge_latest_orders(spark, path, second, buckets=4)
+    incremental.write_latest_orders(first, path, range_bits=1)
+    incremental.merge_latest_orders(spark, path, second, range_bits=1)
     once = sorted(map(tuple, incremental.read_latest_orders(spark, path).collect()), key=str)
-    incremental.merge_latest_orders(spark, path, second, buckets=4)
+    incremental.merge_latest_orders(spark, path, second, range_bits=1)
     twice = sorted(map(tuple, incremental.read_latest_orders(spark, path).collect()), key=str)
     assert once == twice and len(once) == 3
     assert {r[0]: r[2] for r in once}[1] == 2
@@ -132,9 +132,9 @@ def test_latest_order_stream_resumes(spark, scratch):
         frame(spark, "service_orders", [r]).write.mode("append").parquet(src)
     stream = lambda: streams.table_stream(spark, src, INPUT_SCHEMAS["service_orders"], max_files_per_trigger=1)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    streams.latest_order_stream(spark, stream(), out, ck, buckets=4)
+    streams.latest_order_stream(spark, stream(), out, ck, range_bits=1)
     frame(spark, "service_orders", [order(2, order_seq=3, completed_at=T0)]).write.mode("append").parquet(src)
-    got = streams.latest_order_stream(spark, stream(), out, ck, buckets=4)
+    got = streams.latest_order_stream(spark, stream(), out, ck, range_bits=1)
     assert sorted((r["request_id"], r["order_seq"]) for r in got.select(*ORDER_COLUMNS).collect()) == [(1, 2), (2, 3)]
 
 
@@ -164,10 +164,10 @@ def test_outage_totals_stream_resumes_without_double_counting(spark, scratch, da
     first, second = outages.randomSplit([0.5, 0.5], seed=1)
     _write_in_parts(first, src, 3)
     stream = lambda: streams.table_stream(spark, src, INPUT_SCHEMAS["outages"], max_files_per_trigger=2)
-    streams.outage_totals_stream(spark, stream(), out, ck, buckets=4)
+    streams.outage_totals_stream(spark, stream(), out, ck, parts=4)
     _write_in_parts(second, src, 2)
-    streams.outage_totals_stream(spark, stream(), out, ck, buckets=4)
-    got = streams.outage_totals_stream(spark, stream(), out, ck, buckets=4)
+    streams.outage_totals_stream(spark, stream(), out, ck, parts=4)
+    got = streams.outage_totals_stream(spark, stream(), out, ck, parts=4)
     want = outage_totals(outages)
 
     def rounded(df):
@@ -182,9 +182,9 @@ def test_repeated_descriptions_stream_batches(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     stream = lambda: streams.table_stream(spark, src, INPUT_SCHEMAS["order_notes"])
     frame(spark, "order_notes", notes[:3]).write.parquet(src)
-    streams.repeated_descriptions_stream(spark, stream(), out, ck, buckets=4)
+    streams.repeated_descriptions_stream(spark, stream(), out, ck, parts=4)
     frame(spark, "order_notes", notes[3:]).write.mode("append").parquet(src)
-    got = streams.repeated_descriptions_stream(spark, stream(), out, ck, buckets=4)
+    got = streams.repeated_descriptions_stream(spark, stream(), out, ck, parts=4)
     assert sorted(map(tuple, got.collect())) == [("a", 3), ("b", 2)]
 
 
@@ -204,9 +204,9 @@ def test_critical_requests_stream_exactly_once(spark, scratch):
 
 def test_upsert_into_empty_table(spark, scratch):
     path = f"{scratch}/latest"
-    incremental.write_latest_orders(frame(spark, "service_orders", []), path, buckets=4)
+    incremental.write_latest_orders(frame(spark, "service_orders", []), path, range_bits=1)
     assert incremental.read_latest_orders(spark, path).count() == 0
-    incremental.merge_latest_orders(spark, path, frame(spark, "service_orders", [order(1), order(1)]), buckets=4)
+    incremental.merge_latest_orders(spark, path, frame(spark, "service_orders", [order(1), order(1)]), range_bits=1)
     assert incremental.read_latest_orders(spark, path).count() == 1
 
 
@@ -217,3 +217,48 @@ def test_stream_reads_every_file_of_a_folder_table_and_later_ones(spark, data_di
     assert jobs.note_tags_stream(spark, scratch, **where).count() == notes.count()
     notes.limit(5).coalesce(1).write.mode("append").parquet(f"{scratch}/order_notes.parquet")
     assert jobs.note_tags_stream(spark, scratch, **where).count() == notes.count() + 5
+
+
+def test_small_merge_leaves_other_parts_and_a_stopped_one_changes_nothing(spark, scratch, monkeypatch):
+    from gridlens.sources import parts
+
+    def folders():
+        return set(parts._newest_index(spark, path)[1]["folders"].values())
+
+    path = f"{scratch}/latest"
+    incremental.write_latest_orders(frame(spark, "service_orders", [order(i) for i in range(64)]), path, range_bits=2)
+    before, rows = folders(), sorted(map(str, incremental.read_latest_orders(spark, path).collect()))
+    batch = frame(spark, "service_orders", [order(63, order_seq=2, completed_at=T0), order(64)])
+    with monkeypatch.context() as stopped:
+        def stop(*args):
+            raise OSError("stopped before the switch")
+        stopped.setattr(parts, "_switch", stop)
+        with pytest.raises(OSError):
+            incremental.merge_latest_orders(spark, path, batch, range_bits=2)
+    assert sorted(map(str, incremental.read_latest_orders(spark, path).collect())) == rows
+    incremental.merge_latest_orders(spark, path, batch, range_bits=2)
+    assert len(before) == 16 and len(before & folders()) == 15
+    assert incremental.read_latest_orders(spark, path).count() == 65
+
+
+def test_corrected_batch_without_counting_rows_clears_the_old_totals(spark, scratch):
+    import datetime as dt
+    fact = dict(reference_date=dt.datetime(2026, 5, 1), outage_type="ACIDENTAL", network_area="REDE",
+                equipment_type="PT", equipment_id="E1", net_ci=2.0)
+    assert incremental.fold_outage_batch(spark, scratch, "2026-05", frame(spark, "outages", [fact])).count() == 1
+    corrected = frame(spark, "outages", [dict(fact, outage_type="PROGRAMADA")])
+    assert incremental.fold_outage_batch(spark, scratch, "2026-05", corrected).count() == 0
+
+
+def test_refresh_of_an_empty_extract(spark, scratch):
+    empty, path = tables(spark), f"{scratch}/extract"
+    incremental.write_extract(empty, path)
+    now = tables(spark, service_orders=[order(1)])
+    incremental.refresh_extract(spark, path, now, now["service_orders"])
+    assert incremental.read_extract(spark, path).count() == 1
+
+
+def test_stateful_stream_without_a_counting_row_is_empty(spark, scratch):
+    frame(spark, "outages", [dict(equipment_id="E1", net_ci=1.0)]).write.parquet(f"{scratch}/src")
+    stream = streams.table_stream(spark, f"{scratch}/src", INPUT_SCHEMAS["outages"])
+    assert streams.outage_totals_stream(spark, stream, f"{scratch}/out", f"{scratch}/ck").count() == 0

@@ -87,24 +87,15 @@ def test_order_tuple_helper():
 
 
 def test_skew_safe_join_equals_plain_join(spark):
-    from gridlens.operators.joins import hot_keys, left_join, skew_safe_left_join
+    from gridlens.operators.joins import left_join, skew_safe_left_join
     rnd = random.Random(3)
     left = spark.createDataFrame([(i, rnd.choice([1, 1, 1, 1, 2, 3, None, 9])) for i in range(400)], "id int, k long")
     dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "rk long, v string")
-    hot = hot_keys(left, "k", top=2, min_rows=10)
-    assert sorted(hot) == [1, 2]
-    got = sorted(map(tuple, skew_safe_left_join(left, dim, "k", "rk", hot, salts=5).collect()), key=str)
+    got = sorted(map(tuple, skew_safe_left_join(left, dim, "k", "rk").collect()), key=str)
     want = sorted(map(tuple, left_join(left, dim, [("k", "rk")]).collect()), key=str)
     assert got == want
 
 
-def test_keep_repeated_with_hot_values(spark):
-    df = spark.createDataFrame([(i, "boiler" if i % 2 else f"t{i % 7}") for i in range(200)], "id int, d string")
-    plain = sorted(map(tuple, keep_repeated(df, "d", "n").collect()))
-    salted = sorted(map(tuple, keep_repeated(df, "d", "n", hot=["boiler", "t0"], salts=4).collect()))
-    assert plain == salted and len(plain) == 200
-
-
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.sampled_from(["E1", "E2", "E3", "e1"])), min_size=0, max_size=30),
        st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["E1", "E2", "E4"])),

@@ -24,10 +24,6 @@ SKEW_SENSITIVE = ["request_extract", "service_request_report", "repeated_descrip
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_salted_joins_match_reference_sql(spark, data_dir, name):
-    from gridlens.config import DEFAULT_CONFIG
-
-    # Thresholds low enough that the small tables have hot keys, so the salted path runs.
-    cfg = DEFAULT_CONFIG.with_(hot_key_min_rows=20, hot_key_top=4, salt_buckets=3)
+def test_split_joins_match_reference_sql(spark, data_dir, split_joins, name):
     base = f"{data_dir}/odd"
-    assert compare(getattr(jobs, name)(spark, base, cfg), oracle_queries()[name], base) == []
+    assert compare(getattr(jobs, name)(spark, base), oracle_queries()[name], base) == []

@@ -1,6 +1,10 @@
 """Physical plans: filters reach the scan, top-1 per key is partial, the report stays in the JVM."""
 
+from pyspark.sql import functions as F
+
 from gridlens import jobs
+from gridlens.plans.outages import attach_outage_impact, equipment_impact
+from gridlens.plans.requests import request_geolocation
 
 
 def plan_text(df) -> str:
@@ -43,3 +47,24 @@ def test_report_distinct_reuses_the_request_partitioning(spark, data_dir):
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
     assert exchanges, "expected shuffles in the plan"
     assert not any("latitude" in keys for keys in exchanges)
+
+
+def test_hot_equipment_and_consumers_are_split(spark, data_dir, split_joins):
+    notes = spark.read.parquet(f"{data_dir}/sf0.01/order_notes.parquet").repartition(8)
+    hot = notes.withColumn("equipment_id", F.when(F.pmod("request_id", F.lit(3)) > 0, "81234ABCDE").otherwise(
+        F.col("request_id").cast("string")))
+    outages_of = equipment_impact(spark.read.parquet(f"{data_dir}/sf0.01/outages.parquet"))
+    orders = spark.read.parquet(f"{data_dir}/sf0.01/service_orders.parquet").repartition(8)
+    tables = {n: spark.read.parquet(f"{data_dir}/sf0.01/{n}.parquet") for n in ("consumers", "poles")}
+    one = orders.agg(F.min("consumer_id")).first()[0]
+    tables["service_orders"] = orders.withColumn(
+        "consumer_id", F.when(F.pmod("request_id", F.lit(3)) > 0, F.lit(one)).otherwise(F.col("consumer_id")))
+    for df in (attach_outage_impact(hot, outages_of), request_geolocation(tables)):
+        df.collect()
+        assert "skew=true" in plan_text(df)
+
+
+def test_small_lookups_are_still_broadcast(spark, data_dir):
+    df = jobs.note_equipment_impact(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    assert "BroadcastHashJoin" in plan_text(df)
