@@ -50,12 +50,12 @@ def test_report_distinct_reuses_the_request_partitioning(spark, data_dir):
 
 
 def test_hot_equipment_and_consumers_are_split(spark, data_dir, split_joins):
-    notes = spark.read.parquet(f"{data_dir}/sf0.01/order_notes.parquet").repartition(8)
+    notes = spark.read.parquet(f"{data_dir}/sf0.1/order_notes.parquet").repartition(8)
     hot = notes.withColumn("equipment_id", F.when(F.pmod("request_id", F.lit(3)) > 0, "81234ABCDE").otherwise(
         F.col("request_id").cast("string")))
-    outages_of = equipment_impact(spark.read.parquet(f"{data_dir}/sf0.01/outages.parquet"))
-    orders = spark.read.parquet(f"{data_dir}/sf0.01/service_orders.parquet").repartition(8)
-    tables = {n: spark.read.parquet(f"{data_dir}/sf0.01/{n}.parquet") for n in ("consumers", "poles")}
+    outages_of = equipment_impact(spark.read.parquet(f"{data_dir}/sf0.1/outages.parquet"))
+    orders = spark.read.parquet(f"{data_dir}/sf0.1/service_orders.parquet").repartition(8)
+    tables = {n: spark.read.parquet(f"{data_dir}/sf0.1/{n}.parquet") for n in ("consumers", "poles")}
     one = orders.agg(F.min("consumer_id")).first()[0]
     tables["service_orders"] = orders.withColumn(
         "consumer_id", F.when(F.pmod("request_id", F.lit(3)) > 0, F.lit(one)).otherwise(F.col("consumer_id")))
