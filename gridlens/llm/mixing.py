@@ -61,8 +61,9 @@ def drawn(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def ranked(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents with their source's plan, their Pareto rank and its bin."""
-    return (sized.join(plan, "source_key").withColumn("rank", rank_of(F.col("part"), F.col("draw")))
+    """The documents with their source's plan, their Pareto rank and its bin; null where only whole copies count."""
+    rank = F.when(F.col("part") > 0, rank_of(F.col("part"), F.col("draw")))
+    return (sized.join(plan, "source_key").withColumn("rank", rank)
             .withColumn("bin", F.floor(F.col("rank") * BINS)))
 
 

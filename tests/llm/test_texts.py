@@ -103,6 +103,17 @@ def test_mix_meets_targets_and_repeats_itself(spark, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_mix_of_sources_that_need_only_whole_copies(spark):
+    schema = "doc_id long, text string, source string"
+    # By weight, "a" would get far more than three times its size; "b" has no words.
+    rows = [(0, "w " * 4, "a"), (1, "w", "a"), (2, " ", "b"), *((i, "w " * 20, "c") for i in range(3, 60))]
+    found = {r.doc_id: r for r in mix_sources(spark.createDataFrame(rows, schema)).collect()}
+    assert len(found) == len(rows) and [found[i].copies for i in range(3)] == [3, 3, 0]
+    assert abs(sum(r.size * r.copies for r in found.values()) - sum(r.size for r in found.values())) <= 20
+    alone = mix_sources(spark.createDataFrame([(i, "w " * (i + 1), "a") for i in range(9)], schema))
+    assert [r.copies for r in alone.collect()] == [1] * 9
+
+
 def test_licence_lines(spark, docs):
     rows = spark.createDataFrame([(1, "x\nReleased under the MIT License.\n"), (2, "released UNDER the mit licence"),
                                   (3, "Licensed under CC BY-NC 4.0."), (4, None)], "doc_id long, text string")
