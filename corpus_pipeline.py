@@ -27,9 +27,18 @@ def keep_prose(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of every group of near copies, the document with the smallest id."""
-    others = similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of every group of near copies, one row: the one with the smallest id, or without one if none has any.
+
+    Rows are compared under numbers of their own, because ids can be missing or occur more than once.
+    """
+    folder = f"{checkpoint_dir(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = parquet_scan(spark, folder)
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
