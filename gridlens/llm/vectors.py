@@ -24,8 +24,8 @@ LEAST_COSINE = 0.98
 #: Vectors that the centroids are fitted on, and the number of vectors a shard should hold.
 SAMPLE = 20_000
 SHARD = 2048
-#: A vector also goes to every shard whose border is no farther than this.
-OVERLAP = 0.1
+#: Covers rounding where a vector lies as far from a border as a link can reach.
+ROUNDING = 1e-7
 #: Most neighbours of a vector in one shard, and how much shorter a detour must be to replace an edge.
 DEGREE = 24
 SPREAD = 1.2
@@ -169,16 +169,17 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
 def shard_links(kinds: DataFrame, centroids: np.ndarray, least: float) -> DataFrame:
     """label, embedding, rep, n (linked vectors) and root (smallest rep of the component) of distinct vectors."""
     centroids = kinds.sparkSession.sparkContext.broadcast(centroids)
+    # Linked vectors lie at most this far apart, so a vector also goes to every shard with a border in that reach.
+    reach = max(0.0, 2 - 2 * least) ** 0.5
 
     def place(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, c = unit_rows(batch.column("embedding")), centroids.value
-            far = ((c ** 2).sum(1) - 2 * x @ c.T) / 2
+        c = centroids.value
+        norms = (c ** 2).sum(1)
+        for batch in (b.slice(first, BLOCK) for b in batches for first in range(0, b.num_rows, BLOCK)):
+            far = norms / 2 - unit_rows(batch.column("embedding")) @ c.T
             home = far.argmin(1)
-            gaps = np.linalg.norm(c[home][:, None] - c[None], axis=2)
-            row, shard = np.nonzero(far - far.min(1, keepdims=True) <= OVERLAP * gaps)
+            gaps = np.sqrt(np.maximum(norms[home][:, None] + norms - 2 * c[home] @ c.T, 0))
+            row, shard = np.nonzero(far - far.min(1, keepdims=True) <= reach * gaps + ROUNDING)
             taken = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(shard), pa.array(home[row] == shard)],
                                              [*batch.schema.names, "shard", "home"])

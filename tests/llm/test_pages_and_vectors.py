@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from gridlens.llm import vectors
 from gridlens.llm.url_filter import judge_urls
 from gridlens.llm.vectors import near_vectors
 from gridlens.llm.warc import archive_pages, archived_pages, read_warc
@@ -50,3 +51,13 @@ def test_near_vectors_match_a_full_comparison(spark):
     assert (n_links <= expected).all() and n_links.sum() >= 0.9 * expected.sum()
     assert found[2000].component_id == 0 and not found[2000].kept
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2001, 2005))
+
+
+def test_links_across_shard_borders_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 40)
+    x = np.random.default_rng(5).normal(size=(600, 3))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    found = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [found[i] for i in range(len(x))] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
