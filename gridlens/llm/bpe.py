@@ -38,6 +38,8 @@ WHITE = regex.compile(r"\p{White_Space}+")
 CONTROLS = "[\x1c-\x1f]"
 WORD_END = "</w>"
 LEXICON_WORDS = 262_144
+#: Words of more bytes stay out of the lexicon, which is compiled on the driver; executors merge them.
+LEXICON_WORD_BYTES = 32
 #: Words that a task counts at a time.
 COUNTED_WORDS = 2_000_000
 #: Bytes of text that are encoded at a time.
@@ -206,7 +208,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text -> words with their counts; a word may come several times from a task."""
+    """text -> words short enough for the lexicon with their counts; a word may come several times from a task."""
     waiting: list[pa.Array] = []
 
     def flush() -> pa.RecordBatch:
@@ -215,14 +217,15 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
     for batch in small_batches(batches, "text"):
-        waiting.append(split_words(batch.column("text")).flatten())
+        found = split_words(batch.column("text")).flatten()
+        waiting.append(found.filter(pc.less_equal(pc.binary_length(found), LEXICON_WORD_BYTES)))
         if sum(map(len, waiting)) > COUNTED_WORDS:
             yield flush()
     yield flush()
 
 
 def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
-    """Compiles the `size` most frequent words of all texts; returns the name of the file sent to executors."""
+    """Compiles the `size` most frequent short words of all texts; returns the name of the file sent to executors."""
     spark = texts.sparkSession
     frequent = (texts.mapInArrow(count_words, "word string, n long").groupBy("word")
                 .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).select("word").toArrow())

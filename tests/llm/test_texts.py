@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.llm.bpe import decode_ids, default_vocabulary, encode_texts, load_vocabulary
+from gridlens.llm.bpe import count_words, decode_ids, default_vocabulary, encode_texts, load_vocabulary
 from gridlens.llm.chat import conversation_digests, format_conversations, parse
 from gridlens.llm.jaccard import similar_documents
 from gridlens.llm.licenses import scan_licenses
@@ -84,6 +84,11 @@ def test_tokens_equal_the_library(docs, no_docs):
     assert encode_texts(no_docs).count() == 0
 
 
+def test_long_words_stay_out_of_the_lexicon():
+    batch = pa.RecordBatch.from_pydict({"text": ["short " + "長い文" * 1000] * 2})
+    assert [w for found in count_words(iter([batch])) for w in found.column("word").to_pylist()] == ["short"]
+
+
 def test_long_parts_merge_like_short_ones():
     known = load_vocabulary(default_vocabulary())
     parts = ["internationalisation", "aaaaaaaaaaaaaaa", "x", "größenwahn"]
