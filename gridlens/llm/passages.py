@@ -5,6 +5,7 @@ the smallest hash. Consecutive windows that share a minimiser form a piece, whic
 string to its minimiser's bucket: equal windows always meet there. Pieces are first counted by hash:
 a piece alone in its bucket repeats nothing, identical pieces repeat entirely, and only different
 pieces with the same minimiser are sent as text, once each, to have their windows sorted and counted.
+Buckets of very common minimisers are never gathered: their windows are counted by hash, one by one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from gridlens.session import reliable_checkpoint
 
 WINDOW = 35
 MINIMISER = 8
+#: Pieces that may meet in one bucket.
+BUCKET = 2048
 TEXT_KEY = "struct<a:bigint,b:bigint>"
 
 
@@ -93,8 +96,8 @@ def count_windows(window: int):
     """Whole buckets of packed pieces -> the runs of windows in each that occur in another piece too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in whole_groups(batches, "minimiser"):
-            bucket = bucket.combine_chunks()
-            w = read_words(bucket.column("packed").chunk(0))
+            # Large offsets, so that any number of bytes fits one array.
+            w = read_words(bucket.column("packed").cast(pa.large_binary()).combine_chunks())
             windows = np.diff(w.first) - window + 1
             piece = np.repeat(np.arange(len(windows)), windows)
             first = np.cumsum(windows) - windows
@@ -113,13 +116,73 @@ def count_windows(window: int):
             runs, ends = runs[keep], ends[keep]
             owner = pa.array(piece[runs])
             yield pa.RecordBatch.from_arrays([
-                bucket.column("minimiser").chunk(0).take(owner), bucket.column("content").chunk(0).take(owner),
+                bucket.column("minimiser").combine_chunks().take(owner),
+                bucket.column("content").combine_chunks().take(owner),
                 pa.array(offset[runs]), pa.array(ends - runs)], ["minimiser", "content", "skip", "run"])
     return count
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW,
-                   minimiser: int = MINIMISER) -> DataFrame:
+def hash_windows(window: int, minimiser: int, common):
+    """text_key, text -> minimiser, hash and first word of every window with a minimiser in the broadcast `common`."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            w = read_words(batch.column("text"))
+            text, least, first, windows = pieces(w, window, minimiser)
+            asked = np.isin(least, common.value)
+            text, least, first, windows = text[asked], least[asked], first[asked], windows[asked]
+            piece = np.repeat(np.arange(len(windows)), windows)
+            start = first[piece] + np.arange(len(piece)) - (np.cumsum(windows) - windows)[piece]
+            hashes = run_hashes(w.hashes, start, start + window)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("text_key").take(pa.array(text[piece])), pa.array(least[piece].view(np.int64)),
+                pa.array(hashes.view(np.int64)), pa.array(start - w.first[text[piece]])],
+                ["text_key", "minimiser", "hash", "first"])
+    return find
+
+
+def frequent_runs(window: int, frequent):
+    """Windows in order -> the word ranges covered by those whose hash is in the broadcast array `frequent`."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(np.isin(batch.column("hash").to_numpy(), frequent.value)))
+            first, text = batch.column("first").to_numpy(), batch.column("text_key").field("a").to_numpy()
+            new = np.ones(len(first), bool)
+            new[1:] = (first[1:] != first[:-1] + 1) | (text[1:] != text[:-1])
+            last = np.append(new[1:], True)[:len(first)]
+            spans = pa.StructArray.from_arrays([pa.array(first[new]), pa.array(first[last] + window)], ["first", "end"])
+            yield pa.RecordBatch.from_arrays([batch.column("text_key").filter(pa.array(new)), spans],
+                                             ["text_key", "span"])
+    return find
+
+
+def other_windows(frequent):
+    """The windows whose hash isn't in the broadcast array `frequent`."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~np.isin(batch.column("hash").to_numpy(), frequent.value)))
+    return find
+
+
+def common_spans(texts: DataFrame, common: np.ndarray, window: int, minimiser: int, bucket: int) -> DataFrame:
+    """text_key, span: the repeated windows with very common minimisers, however many texts share one.
+
+    Windows that occur more than `bucket` times are few and looked up where they are; only others are joined.
+    """
+    context = texts.sparkSession.sparkContext
+    schema = f"text_key {TEXT_KEY}, minimiser long, hash long, first long"
+    found = reliable_checkpoint(texts.mapInArrow(hash_windows(window, minimiser, context.broadcast(common)), schema))
+    again = reliable_checkpoint(found.groupBy("minimiser", "hash").agg(F.count("*").alias("n")).where("n > 1"))
+    frequent = context.broadcast(again.where(F.col("n") > bucket).toArrow().column("hash").to_numpy())
+    span = F.struct("first", (F.col("first") + window).alias("end"))
+    rare = (found.mapInArrow(other_windows(frequent), schema)
+            .join(again.where(F.col("n") <= bucket), ["minimiser", "hash"], "left_semi")
+            .select("text_key", span.alias("span")))
+    return rare.union(found.mapInArrow(frequent_runs(window, frequent),
+                                       f"text_key {TEXT_KEY}, span struct<first:bigint,end:bigint>"))
+
+
+def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, minimiser: int = MINIMISER,
+                   bucket: int = BUCKET) -> DataFrame:
     """text_key, spans: the word ranges (first, end) of each text that lie in repeated windows.
 
     Texts without such a window have no row. A text that occurs twice repeats all its windows.
@@ -127,13 +190,19 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW,
     texts = docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("text")).where("text is not null")
     found = texts.mapInArrow(find_pieces(window, minimiser),
                              f"text_key {TEXT_KEY}, minimiser long, content long, first long, windows long")
-    shared = found.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser")
-    found = reliable_checkpoint(found.join(shared, "minimiser", "left_semi")
-                                .groupBy(*found.columns).agg(F.count("*").alias("n")))
+    shared = (found.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
+              .select("minimiser", (F.col("n") > bucket).alias("large")))
+    found = reliable_checkpoint(found.join(shared, "minimiser")
+                                .groupBy(*found.columns, "large").agg(F.count("*").alias("n")))
     kinds = found.groupBy("minimiser", "content").agg(
         F.sum("n").alias("n"), F.min(F.struct("text_key", "first", "windows")).alias("place"))
-    several = (found.groupBy("minimiser").agg((F.min("content") != F.max("content")).alias("several"))
-               .where("several").select("minimiser"))
+
+    def several_kinds(pieces_found: DataFrame) -> DataFrame:
+        return (pieces_found.groupBy("minimiser").agg((F.min("content") != F.max("content")).alias("several"))
+                .where("several").select("minimiser"))
+
+    several = several_kinds(found.where("not large"))
+    common = several_kinds(found.where("large")).toArrow().column("minimiser").to_numpy().view(np.uint64)
     places = (kinds.join(several, "minimiser", "left_semi")
               .groupBy("place.text_key").agg(F.collect_list(F.struct(
                   "place.first", "place.windows", "minimiser", "content", "n")).alias("places")))
@@ -145,8 +214,10 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW,
     fully = kinds.where("n > 1").select("minimiser", "content", F.lit(0).cast("long"), F.col("place.windows"))
     start = F.col("first") + F.col("skip")
     span = F.struct(start.alias("first"), (start + F.col("run") + window - 1).alias("end"))
-    return reliable_checkpoint(found.join(partly.union(fully), ["minimiser", "content"])
-                               .groupBy("text_key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
+    spans = found.join(partly.union(fully), ["minimiser", "content"]).select("text_key", span.alias("span"))
+    if len(common):
+        spans = spans.union(common_spans(texts, common, window, minimiser, bucket))
+    return reliable_checkpoint(spans.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("spans")))
 
 
 def cut_spans(text: str):

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.llm import passages
 from gridlens.llm.bpe import count_words, decode_ids, default_vocabulary, encode_texts, load_vocabulary
 from gridlens.llm.chat import conversation_digests, format_conversations, parse
 from gridlens.llm.jaccard import similar_documents
@@ -42,7 +43,9 @@ def test_quality_measures(docs, no_docs):
     assert judge_quality(no_docs).count() == 0
 
 
-def test_repeated_passages_are_cut_wherever_they_start(docs, no_docs):
+@pytest.mark.parametrize("bucket", [passages.BUCKET, 2])
+def test_repeated_passages_are_cut_wherever_they_start(docs, no_docs, monkeypatch, bucket):
+    monkeypatch.setattr(passages.repeated_spans, "__defaults__", (*passages.repeated_spans.__defaults__[:-1], bucket))
     texts = {r.doc_id: WORD.findall(r.text or "") for r in docs.collect()}
     counts = Counter(x for w in texts.values() for x in windows(w, 35))
     for row in remove_repeated_passages(docs).collect():
@@ -53,6 +56,24 @@ def test_repeated_passages_are_cut_wherever_they_start(docs, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_a_common_passage_never_fills_a_bucket(spark, monkeypatch):
+    plain, n = passages.count_windows, passages.BUCKET + 50
+
+    def count_small(window):
+        def count(batches):
+            batches = list(batches)
+            sizes = Counter(m for b in batches for m in b.column("minimiser").to_pylist())
+            assert max(sizes.values(), default=0) < n // 2
+            yield from plain(window)(iter(batches))
+        return count
+
+    monkeypatch.setattr(passages, "count_windows", count_small)
+    shared = " ".join(f"notice{i}" for i in range(40))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(30)), shared, *(f"b{i}x{k}" for k in range(30))])) for i in range(n)]
+    cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert cut.where((F.col("n_removed") != 40) | F.col("kept_text").contains("notice")).count() == 0
+
+
 def test_similar_documents_match_all_pairs(spark, docs, no_docs):
     base = [f"v{i}" for i in range(100)]
     near = [(100 + k, " ".join(base[:40 + k] + ["other"] + base[41 + k:])) for k in range(12)]
