@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.bpe import decode_ids, encode_texts
+from gridlens.llm.byte_bpe import encode_bytes
 from gridlens.llm.jaccard import similar_documents
 from gridlens.llm.licenses import scan_licenses
 from gridlens.llm.mixing import mix_sources
@@ -16,6 +17,7 @@ from gridlens.llm.quality import judge_quality
 from gridlens.llm.url_filter import judge_urls
 from gridlens.llm.vectors import near_vectors
 from gridlens.llm.warc import archive_pages, archived_pages
+from gridlens.llm.whitening import whiten
 from gridlens.session import checkpoint_dir
 from gridlens.sources.tables import parquet_scan, table_path
 
@@ -77,3 +79,16 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many near duplicates every vector has, and the group it belongs to."""
     return near_vectors(read(spark, base_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the leading principal components, scaled to variance one."""
+    found = whiten(read(spark, base_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def byte_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    encoded = encode_bytes(read(spark, base_dir, "documents").select("doc_id", "text"), decoded=True)
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
