@@ -21,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,9 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
 LATIN_WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
                         rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 32 << 20
+#: Bytes of text whose words are Python strings at the same time.
+SLICE_BYTES = 1 << 20
 #: Longest word whose token starts fit a whole number; a priority queue merges longer ones.
 FOLDED_BYTES = 62
 #: Cells of the rank map, and of the bytes that tell quickly that a run is no token.
@@ -151,26 +154,38 @@ def split_words(text: str) -> list[str]:
     return LATIN_WORD.findall(text)
 
 
+def number_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of all texts, the most frequent first, each word's number, and how many words a text has."""
+    coded, counts = [], []
+    for batch in small_batches(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", SLICE_BYTES):
+        words = [split_words(own or "") for own in batch.column("text").to_pylist()]
+        counts += map(len, words)
+        coded.append(pa.array(chain.from_iterable(words), pa.string()).dictionary_encode())
+    together = pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.string())).unify_dictionaries()
+    distinct = together.chunk(0).dictionary if coded else pa.array([], pa.string())
+    numbers = np.concatenate([np.zeros(0, np.int32), *(part.indices.to_numpy() for part in together.chunks)])
+    order = np.argsort(-np.bincount(numbers, minlength=len(distinct)), kind="stable")
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order))
+    return distinct.take(pa.array(order)).cast(pa.binary()), place[numbers], np.array(counts, np.int32)
+
+
 def split_chunks(text: str):
-    """Rows -> one row per chunk: its rows with word numbers in place of the text, and its distinct words."""
+    """Rows -> one row per chunk: its rows without texts, the numbers of their words, and its distinct words."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 20
         for batch in small_batches(batches, text, CHUNK_BYTES):
-            words, ends = [], [0]
-            for own in batch.column(text).to_pylist():
-                words += split_words(own or "")
-                ends.append(len(words))
-            coded = pa.array(words, pa.large_string()).dictionary_encode()
-            numbers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), coded.indices)
-            rows = batch.drop_columns([text]).append_column("_words", numbers)
+            distinct, numbers, counts = number_words(batch.column(text))
+            rows = batch.drop_columns([text]).append_column("_words", pa.array(counts))
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as file:
+            with pa.ipc.new_stream(sink, rows.schema) as file:
                 file.write_batch(rows)
-            distinct = coded.dictionary.cast(pa.large_binary()).cast(pa.binary())
+            # All first bytes, then all second ones and so on: mostly zeros at the end, so it packs well.
+            planes = numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                [pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([planes], pa.binary()),
                  pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), distinct)],
-                ["chunk", "rows", "words"])
+                ["chunk", "rows", "numbers", "words"])
             chunk += 1
     return split
 
@@ -226,9 +241,10 @@ def join_chunks(tokens, decoded: bool, columns: list[str]):
         words = stored.column("words").combine_chunks().flatten()
         starts = np.zeros(len(words), np.int64)
         starts[found.column("place").to_numpy()] = found.column("starts").fill_null(0).to_numpy()
-        numbers = rows.column("_words").combine_chunks()
-        ids = word_tokens(words, starts, tokens.value).take(numbers.flatten())
-        ends = ids.offsets.to_numpy()[numbers.offsets.to_numpy()]
+        planes = np.frombuffer(stored.column("numbers")[0].as_py(), np.uint8).reshape(4, -1)
+        numbers = np.ascontiguousarray(planes.T).view(np.uint32)[:, 0]
+        ids = word_tokens(words, starts, tokens.value).take(pa.array(numbers))
+        ends = ids.offsets.to_numpy()[np.append(0, np.cumsum(rows.column("_words")))]
         flat = ids.flatten()
         made = [binary_runs(4 * ends, flat.buffers()[1] or pa.py_buffer(b""))]
         if decoded:
@@ -247,7 +263,8 @@ def encode_bytes(docs: DataFrame, text: str = "text", ranks: str | None = None,
     tokens = load_ranks(ranks or default_ranks())
     rows = docs.drop("token_ids", "decoded")
     folder = f"{checkpoint_dir(spark)}/chunks-{uuid.uuid4().hex}"
-    rows.mapInArrow(split_chunks(text), "chunk long, rows binary, words array<binary>").write.parquet(folder)
+    rows.mapInArrow(split_chunks(text), "chunk long, rows binary, numbers binary, words array<binary>").write.parquet(
+        folder, compression="zstd")
     chunks = spark.read.parquet(folder)
     places = (chunks.select(F.posexplode("words").alias("place", "word"), "chunk").repartition("word")
               .sortWithinPartitions("word")
