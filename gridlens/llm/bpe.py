@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.lexicon import Lexicon, compile_lexicon, string_bytes
 from gridlens.llm.words import small_batches
-from gridlens.session import checkpoint_dir
+from gridlens.session import checkpoint_dir, reliable_checkpoint
 
 #: How the vocabulary's tokenizer splits normalised words into parts; a line feed ends a word.
 PART = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -38,6 +38,8 @@ WHITE = regex.compile(r"\p{White_Space}+")
 CONTROLS = "[\x1c-\x1f]"
 WORD_END = "</w>"
 LEXICON_WORDS = 262_144
+#: Levels of frequency for each doubling.
+LEVELS = 32
 #: Words of more bytes stay out of the lexicon, which is compiled on the driver; executors merge them.
 LEXICON_WORD_BYTES = 32
 #: Words that a task counts at a time.
@@ -224,11 +226,27 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def frequent_words(texts: DataFrame, most: int) -> pa.Table:
+    """The most frequent short words of all texts, `most` at most; those that occur once are never among them.
+
+    Words are counted by level of frequency first, so that only the chosen ones leave their tasks.
+    """
+    level = F.floor(F.log2("n") * LEVELS)
+    counted = reliable_checkpoint(texts.mapInArrow(count_words, "word string, n long").groupBy("word")
+                                  .agg(F.sum("n").alias("n")).where("n > 1").select("word", level.alias("level")))
+    chosen, lowest = 0, None
+    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        chosen += row["count"]
+        if chosen > most:
+            break
+        lowest = row["level"]
+    return counted.where(F.col("level") >= F.lit(lowest)).select("word").toArrow()
+
+
 def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
-    """Compiles the `size` most frequent short words of all texts; returns the name of the file sent to executors."""
+    """Compiles the most frequent short words of all texts; returns the name of the file sent to executors."""
     spark = texts.sparkSession
-    frequent = (texts.mapInArrow(count_words, "word string, n long").groupBy("word")
-                .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).select("word").toArrow())
+    frequent = frequent_words(texts, size)
     words = frequent.column("word").combine_chunks()
     entries: dict[bytes, tuple[int, ...]] = {}
     for first in range(0, len(words), 16384):
@@ -243,32 +261,47 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, size: int) -> str:
     return name
 
 
-def encode_batches(vocabulary, lexicon_file: str, columns: list[str]):
+def join_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The tokens of each list of ids, joined by one space."""
+    bounds = ids.offsets.to_numpy()
+    words = pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), tokens.take(ids.flatten()))
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), pc.binary_join(words, " "))
+
+
+def encode_batches(vocabulary, lexicon_file: str, text: str, columns: list[str]):
+    """Rows with texts -> `columns`: those of the rows, token_ids and, if asked for, decoded."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(np.load(SparkFiles.get(lexicon_file), mmap_mode="r"))
-        for batch in small_batches(batches, "_text", BATCH_BYTES):
-            texts = split_words(batch.column("_text"))
+        tokens = pa.array(vocabulary.value.tokens, pa.string())
+        for batch in small_batches(batches, text, BATCH_BYTES):
+            texts = split_words(batch.column(text))
             words = texts.flatten().dictionary_encode()
             numbers = lexicon.numbers(*string_bytes(words.dictionary))
             known = pa.array(numbers >= 0)
             unseen = vocabulary.value.encode(words.dictionary.filter(pc.invert(known)))
             ids = either(known, lexicon.outputs(numbers[numbers >= 0]), unseen).take(words.indices)
             bounds = ids.offsets.take(pc.subtract(texts.offsets, texts.offsets[0]))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.ListArray.from_arrays(bounds, ids.values)],
-                [*columns, "token_ids"])
+            made = {"token_ids": pa.ListArray.from_arrays(bounds, ids.values)}
+            if "decoded" in columns:
+                made["decoded"] = join_tokens(made["token_ids"], tokens)
+            yield pa.RecordBatch.from_arrays([made[c] if c in made else batch.column(c) for c in columns], columns)
     return encode
 
 
 def encode_texts(docs: DataFrame, text: str = "text", vocabulary: str | None = None,
-                 lexicon_words: int = LEXICON_WORDS) -> DataFrame:
-    """Adds `token_ids` to every row; null and empty texts have none. A column of that name is replaced."""
+                 lexicon_words: int = LEXICON_WORDS, decoded: bool = False, keep_text: bool = True) -> DataFrame:
+    """Adds `token_ids` to every row; null and empty texts have none.
+
+    With `decoded`, a column of that name holds what the ids decode to. Without `keep_text`, the text is left
+    out, which spares its way back from Python. Columns with the names of added ones are replaced.
+    """
     known = load_vocabulary(vocabulary or default_vocabulary())
     name = build_lexicon(docs.select(F.col(text).alias("text")), known, lexicon_words)
     known = docs.sparkSession.sparkContext.broadcast(known)
-    rest = docs.drop("token_ids")
-    schema = rest.withColumn("token_ids", F.lit(None).cast("array<int>")).schema
-    return rest.withColumn("_text", F.col(text)).mapInArrow(encode_batches(known, name, rest.columns), schema)
+    added = {"token_ids": F.lit(None).cast("array<int>"), **({"decoded": F.lit(None).cast("string")} if decoded else {})}
+    rest = docs.drop(*(c for c in added if c != text))
+    schema = (rest if keep_text else rest.drop(text)).withColumns(added).schema
+    return rest.mapInArrow(encode_batches(known, name, text, schema.fieldNames()), schema)
 
 
 def decode_ids(ids: str = "token_ids", vocabulary: str | None = None):
@@ -279,8 +312,6 @@ def decode_ids(ids: str = "token_ids", vocabulary: str | None = None):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(known, pa.string())
         for batch in batches:
-            bounds = batch.offsets.to_numpy()
-            words = pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), tokens.take(batch.flatten()))
-            yield pc.if_else(batch.is_null(), pa.scalar(None, pa.string()), pc.binary_join(words, " "))
+            yield join_tokens(batch, tokens)
 
     return decode(ids)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.bpe import decode_ids, encode_texts
+from gridlens.llm.bpe import encode_texts
 from gridlens.llm.byte_bpe import encode_bytes
 from gridlens.llm.jaccard import similar_documents
 from gridlens.llm.licenses import scan_licenses
@@ -63,10 +63,11 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = encode_texts(read(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    documents = read(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(documents, decoded=True, keep_text=False)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(decode_ids("token_ids"), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.llm import passages
-from gridlens.llm.bpe import count_words, decode_ids, default_vocabulary, encode_texts, load_vocabulary
+from gridlens.llm.bpe import count_words, decode_ids, default_vocabulary, encode_texts, frequent_words, load_vocabulary
 from gridlens.llm.chat import conversation_digests, format_conversations, parse
 from gridlens.llm.jaccard import similar_documents
 from gridlens.llm.licenses import scan_licenses
@@ -103,6 +103,16 @@ def test_tokens_equal_the_library(docs, no_docs):
         assert row.token_ids == expected
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
     assert encode_texts(no_docs).count() == 0
+    together = encode_texts(docs.withColumn("decoded", F.lit("old")), decoded=True, keep_text=False)
+    assert "text" not in together.columns
+    assert {r.doc_id: r.decoded for r in together.collect()} == {r.doc_id: r.decoded for r in encoded.collect()}
+
+
+def test_only_frequent_words_enter_the_lexicon(spark):
+    rows = spark.createDataFrame([(" ".join(f"w{i}" for i in range(n)),) for n in (1, 2, 3, 5, 40)], "text string")
+    assert sorted(frequent_words(rows, 100).column("word").to_pylist()) == ["w0", "w1", "w2", "w3", "w4"]
+    assert sorted(frequent_words(rows, 2).column("word").to_pylist()) == ["w0", "w1"]
+    assert frequent_words(rows, 0).num_rows == 0
 
 
 def test_long_words_stay_out_of_the_lexicon():
