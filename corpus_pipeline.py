@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.bpe import decode_ids, encode_texts
+from gridlens.llm.bpe import encode_texts
 from gridlens.llm.jaccard import similar_documents
 from gridlens.llm.mixing import mix_sources, take_copies
 from gridlens.llm.passages import remove_repeated_passages
@@ -55,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    return encode_texts(docs).drop("text", "n_chars").withColumn("decoded", decode_ids("token_ids"))
+    return encode_texts(docs.drop("n_chars"), decoded=True, keep_text=False)
 
 
 STAGES = [
