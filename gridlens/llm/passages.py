@@ -5,12 +5,15 @@ the smallest hash. Consecutive windows that share a minimiser form a piece, whic
 string to its minimiser's bucket: equal windows always meet there. Pieces are first counted by hash:
 a piece alone in its bucket repeats nothing, identical pieces repeat entirely, and only different
 pieces with the same minimiser are sent as text, once each, to have their windows sorted and counted.
-Buckets of very common minimisers are never gathered: their windows are counted by hash, one by one.
+A crowded bucket is halved: windows that lie more to the left of the minimiser also share the words before
+it, the others those after it, and these words name the two new buckets. Halving goes on until buckets are
+small or their windows share every word, so texts that only have a common passage part early.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,9 @@ from gridlens.session import reliable_checkpoint
 
 WINDOW = 35
 MINIMISER = 8
-#: Pieces that may meet in one bucket.
+#: Different pieces that are sorted together; a bucket with more is halved.
 BUCKET = 2048
+PIECE_COLUMNS = ["bucket", "minimiser", "content", "skip", "packed", "low", "high"]
 TEXT_KEY = "struct<a:bigint,b:bigint>"
 
 
@@ -87,15 +91,44 @@ def pack_pieces(window: int):
             start = w.first[text] + flat.field("first").to_numpy()
             end = start + flat.field("windows").to_numpy() + window - 1
             packed = [w.text(a, b) for a, b in zip(start.tolist(), end.tolist())]
-            yield pa.RecordBatch.from_arrays([flat.field("minimiser"), flat.field("content"), flat.field("n"),
-                                              pa.array(packed, pa.binary())], ["minimiser", "content", "n", "packed"])
+            yield pa.RecordBatch.from_arrays([
+                flat.field("minimiser"), flat.field("minimiser"), flat.field("content"),
+                pa.array(np.zeros(len(packed), np.int64)), pa.array(packed, pa.binary()), flat.field("crowded")],
+                ["bucket", "minimiser", "content", "skip", "packed", "crowded"])
     return pack
 
 
+def halve_buckets(window: int, minimiser: int):
+    """Pieces whose windows begin `low` to `high` words before the minimiser -> the same windows in two buckets each."""
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "packed"):
+            w = read_words(batch.column("packed"))
+            grams = np.arange(len(w.starts) - minimiser + 1)
+            hashes = run_hashes(w.hashes, grams, grams + minimiser)
+            owner = np.searchsorted(w.first, grams, side="right") - 1
+            hits = np.flatnonzero(hashes == batch.column("minimiser").to_numpy().view(np.uint64)[owner])
+            at = hits[np.unique(owner[hits], return_index=True)[1]]
+            low, high = batch.column("low").to_numpy(), batch.column("high").to_numpy()
+            middle = (low + high) // 2
+            for least, most in ((low, middle), (middle + 1, high)):
+                start = np.maximum(w.first[:-1], at - most)
+                end = np.minimum(w.first[1:], at - least + window)
+                some = np.flatnonzero(end - start >= window)
+                start, end, least, most = start[some], end[some], least[some], most[some]
+                shared = run_hashes(w.hashes, at[some] - least, at[some] - most + window)
+                rows = batch.take(pa.array(some))
+                packed = [w.text(a, b) for a, b in zip(start.tolist(), end.tolist())]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(shared.view(np.int64)), rows.column("minimiser"), rows.column("content"),
+                    pa.array(rows.column("skip").to_numpy() + start - w.first[some]), pa.array(packed, pa.binary()),
+                    pa.array(least), pa.array(most)], PIECE_COLUMNS)
+    return halve
+
+
 def count_windows(window: int):
     """Whole buckets of packed pieces -> the runs of windows in each that occur in another piece too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in whole_groups(batches, "minimiser"):
+        for bucket in whole_groups(batches, "bucket"):
             # Large offsets, so that any number of bytes fits one array.
             w = read_words(bucket.column("packed").cast(pa.large_binary()).combine_chunks())
             windows = np.diff(w.first) - window + 1
@@ -115,70 +148,36 @@ def count_windows(window: int):
             keep = again[runs]
             runs, ends = runs[keep], ends[keep]
             owner = pa.array(piece[runs])
+            skip = bucket.column("skip").to_numpy()[piece[runs]]
             yield pa.RecordBatch.from_arrays([
                 bucket.column("minimiser").combine_chunks().take(owner),
                 bucket.column("content").combine_chunks().take(owner),
-                pa.array(offset[runs]), pa.array(ends - runs)], ["minimiser", "content", "skip", "run"])
+                pa.array(skip + offset[runs]), pa.array(ends - runs)], ["minimiser", "content", "skip", "run"])
     return count
 
 
-def hash_windows(window: int, minimiser: int, common):
-    """text_key, text -> minimiser, hash and first word of every window with a minimiser in the broadcast `common`."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            w = read_words(batch.column("text"))
-            text, least, first, windows = pieces(w, window, minimiser)
-            asked = np.isin(least, common.value)
-            text, least, first, windows = text[asked], least[asked], first[asked], windows[asked]
-            piece = np.repeat(np.arange(len(windows)), windows)
-            start = first[piece] + np.arange(len(piece)) - (np.cumsum(windows) - windows)[piece]
-            hashes = run_hashes(w.hashes, start, start + window)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("text_key").take(pa.array(text[piece])), pa.array(least[piece].view(np.int64)),
-                pa.array(hashes.view(np.int64)), pa.array(start - w.first[text[piece]])],
-                ["text_key", "minimiser", "hash", "first"])
-    return find
-
-
-def frequent_runs(window: int, frequent):
-    """Windows in order -> the word ranges covered by those whose hash is in the broadcast array `frequent`."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(np.isin(batch.column("hash").to_numpy(), frequent.value)))
-            first, text = batch.column("first").to_numpy(), batch.column("text_key").field("a").to_numpy()
-            new = np.ones(len(first), bool)
-            new[1:] = (first[1:] != first[:-1] + 1) | (text[1:] != text[:-1])
-            last = np.append(new[1:], True)[:len(first)]
-            spans = pa.StructArray.from_arrays([pa.array(first[new]), pa.array(first[last] + window)], ["first", "end"])
-            yield pa.RecordBatch.from_arrays([batch.column("text_key").filter(pa.array(new)), spans],
-                                             ["text_key", "span"])
-    return find
+def sorted_buckets(packed: DataFrame, window: int) -> DataFrame:
+    """minimiser, content, skip and run: the repeated windows of pieces in buckets that fit a task each."""
+    return (packed.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(count_windows(window), "minimiser long, content long, skip long, run long"))
 
 
-def other_windows(frequent):
-    """The windows whose hash isn't in the broadcast array `frequent`."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~np.isin(batch.column("hash").to_numpy(), frequent.value)))
-    return find
-
-
-def common_spans(texts: DataFrame, common: np.ndarray, window: int, minimiser: int, bucket: int) -> DataFrame:
-    """text_key, span: the repeated windows with very common minimisers, however many texts share one.
-
-    Windows that occur more than `bucket` times are few and looked up where they are; only others are joined.
-    """
-    context = texts.sparkSession.sparkContext
-    schema = f"text_key {TEXT_KEY}, minimiser long, hash long, first long"
-    found = reliable_checkpoint(texts.mapInArrow(hash_windows(window, minimiser, context.broadcast(common)), schema))
-    again = reliable_checkpoint(found.groupBy("minimiser", "hash").agg(F.count("*").alias("n")).where("n > 1"))
-    frequent = context.broadcast(again.where(F.col("n") > bucket).toArrow().column("hash").to_numpy())
-    span = F.struct("first", (F.col("first") + window).alias("end"))
-    rare = (found.mapInArrow(other_windows(frequent), schema)
-            .join(again.where(F.col("n") <= bucket), ["minimiser", "hash"], "left_semi")
-            .select("text_key", span.alias("span")))
-    return rare.union(found.mapInArrow(frequent_runs(window, frequent),
-                                       f"text_key {TEXT_KEY}, span struct<first:bigint,end:bigint>"))
+def crowded_buckets(packed: DataFrame, window: int, minimiser: int, bucket: int) -> DataFrame:
+    """The same for buckets of any size, halved until each has at most `bucket` pieces or all its windows are equal."""
+    crowded = packed.withColumns({"low": F.lit(0).cast("long"), "high": F.lit(window - minimiser).cast("long")})
+    found, schema = [], crowded.schema
+    for halvings in range((window - minimiser).bit_length(), 0, -1):
+        halves = reliable_checkpoint(crowded.mapInArrow(halve_buckets(window, minimiser), schema))
+        sizes = halves.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        halves = halves.join(sizes, "bucket")
+        if halvings == 1:
+            found.append(halves.select("minimiser", "content", "skip", F.lit(1).cast("long").alias("run")))
+            break
+        found.append(sorted_buckets(halves.where(F.col("n") <= bucket), window))
+        crowded = halves.where(F.col("n") > bucket).select(*PIECE_COLUMNS)
+        if crowded.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
 
 def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, minimiser: int = MINIMISER,
@@ -190,33 +189,26 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, mi
     texts = docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("text")).where("text is not null")
     found = texts.mapInArrow(find_pieces(window, minimiser),
                              f"text_key {TEXT_KEY}, minimiser long, content long, first long, windows long")
-    shared = (found.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
-              .select("minimiser", (F.col("n") > bucket).alias("large")))
-    found = reliable_checkpoint(found.join(shared, "minimiser")
-                                .groupBy(*found.columns, "large").agg(F.count("*").alias("n")))
+    shared = found.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser")
+    found = reliable_checkpoint(found.join(shared, "minimiser").groupBy(*found.columns).agg(F.count("*").alias("n")))
     kinds = found.groupBy("minimiser", "content").agg(
         F.sum("n").alias("n"), F.min(F.struct("text_key", "first", "windows")).alias("place"))
-
-    def several_kinds(pieces_found: DataFrame) -> DataFrame:
-        return (pieces_found.groupBy("minimiser").agg((F.min("content") != F.max("content")).alias("several"))
-                .where("several").select("minimiser"))
-
-    several = several_kinds(found.where("not large"))
-    common = several_kinds(found.where("large")).toArrow().column("minimiser").to_numpy().view(np.uint64)
-    places = (kinds.join(several, "minimiser", "left_semi")
+    several = kinds.groupBy("minimiser").agg(F.count("*").alias("kinds")).where("kinds > 1").select(
+        "minimiser", (F.col("kinds") > bucket).alias("crowded"))
+    places = (kinds.join(several, "minimiser")
               .groupBy("place.text_key").agg(F.collect_list(F.struct(
-                  "place.first", "place.windows", "minimiser", "content", "n")).alias("places")))
+                  "place.first", "place.windows", "minimiser", "content", "crowded")).alias("places")))
     packed = (texts.join(places, "text_key").select("text", "places")
-              .mapInArrow(pack_pieces(window), "minimiser long, content long, n long, packed binary")
+              .mapInArrow(pack_pieces(window), "bucket long, minimiser long, content long, skip long, packed binary, "
+                                               "crowded boolean")
               .dropDuplicates(["minimiser", "content"]))
-    partly = (packed.repartition("minimiser").sortWithinPartitions("minimiser")
-              .mapInArrow(count_windows(window), "minimiser long, content long, skip long, run long"))
+    partly = sorted_buckets(packed.where("not crowded"), window)
+    if not several.where("crowded").isEmpty():
+        partly = partly.union(crowded_buckets(packed.where("crowded").drop("crowded"), window, minimiser, bucket))
     fully = kinds.where("n > 1").select("minimiser", "content", F.lit(0).cast("long"), F.col("place.windows"))
     start = F.col("first") + F.col("skip")
     span = F.struct(start.alias("first"), (start + F.col("run") + window - 1).alias("end"))
     spans = found.join(partly.union(fully), ["minimiser", "content"]).select("text_key", span.alias("span"))
-    if len(common):
-        spans = spans.union(common_spans(texts, common, window, minimiser, bucket))
     return reliable_checkpoint(spans.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("spans")))
 
 

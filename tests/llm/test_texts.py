@@ -57,21 +57,23 @@ def test_repeated_passages_are_cut_wherever_they_start(docs, no_docs, monkeypatc
 
 
 def test_a_common_passage_never_fills_a_bucket(spark, monkeypatch):
-    plain, n = passages.count_windows, passages.BUCKET + 50
+    plain, n = passages.count_windows, 3 * passages.BUCKET
 
     def count_small(window):
         def count(batches):
             batches = list(batches)
-            sizes = Counter(m for b in batches for m in b.column("minimiser").to_pylist())
-            assert max(sizes.values(), default=0) < n // 2
+            sizes = Counter(m for b in batches for m in b.column("bucket").to_pylist())
+            assert max(sizes.values(), default=0) <= passages.BUCKET
             yield from plain(window)(iter(batches))
         return count
 
     monkeypatch.setattr(passages, "count_windows", count_small)
     shared = " ".join(f"notice{i}" for i in range(40))
-    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(30)), shared, *(f"b{i}x{k}" for k in range(30))])) for i in range(n)]
+    # Half of the texts also share the three words before the passage.
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(30)), *["and", "so", "on"][:i % 2 * 3], shared,
+                          *(f"b{i}x{k}" for k in range(30))])) for i in range(n)]
     cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert cut.where((F.col("n_removed") != 40) | F.col("kept_text").contains("notice")).count() == 0
+    assert cut.where((F.col("n_removed") != 40 + F.col("doc_id") % 2 * 3) | F.col("kept_text").contains("notice")).count() == 0
 
 
 def test_similar_documents_match_all_pairs(spark, docs, no_docs):
