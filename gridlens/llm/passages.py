@@ -81,9 +81,16 @@ def find_pieces(window: int, minimiser: int):
 
 
 def pack_pieces(window: int):
-    """text with the places of some pieces -> those pieces with their words as one string each."""
+    """Texts with the places of some pieces -> those pieces with their words as one string each.
+
+    Copies of a text mostly arrive one after another; only the first of them is packed.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in small_batches(batches, "text"):
+            keys = batch.column("text_key").to_pylist()
+            batch = batch.filter(pa.array([key != before for key, before in zip(keys, [last, *keys])]))
+            last = keys[-1]
             w = read_words(batch.column("text"))
             places = batch.column("places")
             text = places.value_parent_indices().to_numpy()
@@ -129,6 +136,8 @@ def count_windows(window: int):
     """Whole buckets of packed pieces -> the runs of windows in each that occur in another piece too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in whole_groups(batches, "bucket"):
+            pieces_in = bucket.select(["content", "skip"]).append_column("row", pa.array(range(len(bucket)), pa.int64()))
+            bucket = bucket.take(pieces_in.group_by(["content", "skip"]).aggregate([("row", "min")]).column("row_min"))
             # Large offsets, so that any number of bytes fits one array.
             w = read_words(bucket.column("packed").cast(pa.large_binary()).combine_chunks())
             windows = np.diff(w.first) - window + 1
@@ -198,13 +207,16 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, mi
     places = (kinds.join(several, "minimiser")
               .groupBy("place.text_key").agg(F.collect_list(F.struct(
                   "place.first", "place.windows", "minimiser", "content", "crowded")).alias("places")))
-    packed = (texts.join(places, "text_key").select("text", "places")
+    packed = (texts.join(places, "text_key").select("text_key", "text", "places")
               .mapInArrow(pack_pieces(window), "bucket long, minimiser long, content long, skip long, packed binary, "
-                                               "crowded boolean")
-              .dropDuplicates(["minimiser", "content"]))
-    partly = sorted_buckets(packed.where("not crowded"), window)
-    if not several.where("crowded").isEmpty():
-        partly = partly.union(crowded_buckets(packed.where("crowded").drop("crowded"), window, minimiser, bucket))
+                                               "crowded boolean"))
+    if several.where("crowded").isEmpty():
+        partly = sorted_buckets(packed, window)
+    else:
+        packed = reliable_checkpoint(packed)
+        crowded = packed.where("crowded").drop("crowded").dropDuplicates(["minimiser", "content"])
+        partly = sorted_buckets(packed.where("not crowded"), window).union(
+            crowded_buckets(crowded, window, minimiser, bucket))
     fully = kinds.where("n > 1").select("minimiser", "content", F.lit(0).cast("long"), F.col("place.windows"))
     start = F.col("first") + F.col("skip")
     span = F.struct(start.alias("first"), (start + F.col("run") + window - 1).alias("end"))
