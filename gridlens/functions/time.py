@@ -31,3 +31,9 @@ def parse_year_first(col: Column) -> Column:
     parsed = dashed.try_cast("timestamp_ntz")
     failure = F.raise_error(F.concat(F.lit("unparsable date text: "), text))
     return F.when(text.isNotNull() & (parsed.isNull() | ~known), failure).otherwise(parsed)
+
+
+def micros(value: Column) -> Column:
+    """Microseconds of a timestamp without time zone since 1970, as the clock on the wall counts them."""
+    return F.timestamp_diff("MICROSECOND", ts_literal(datetime(1970, 1, 1)), value)
+

@@ -18,7 +18,7 @@ from gridlens.functions.text import has_prefix, login_number
 from gridlens.operators.filters import since
 from gridlens.operators.joins import left_join
 from gridlens.operators.windows import global_rank, keep_repeated
-from gridlens.plans import enrich, extract, insights, outages, quality, report, requests
+from gridlens.plans import enrich, extract, failures, history, incidents, insights, outages, quality, repairs, report, requests, visits
 from gridlens.schemas import INPUT_TABLES
 from gridlens.sources.sinks import scratch_folder
 from gridlens.sources.tables import Inputs, parquet_scan, table_path
@@ -436,3 +436,60 @@ def repeated_descriptions_stream(spark: SparkSession, base_dir: str, out: str |
     from gridlens.streaming import jobs as S
     out, checkpoint = _stream_dirs(spark, "repeated-descriptions-stream", out, checkpoint)
     return S.repeated_descriptions_stream(spark, _table_stream(spark, base_dir, "order_notes"), out, checkpoint)
+
+
+# Crews, incidents and repairs -------------------------------------------------------------------
+
+def request_incidents(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Current requests close in place and time, grouped into probable incidents."""
+    return incidents.request_incidents(_t(spark, base_dir), cfg)
+
+
+def crew_time_on_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours and orders of each crew per day on site."""
+    t = _t(spark, base_dir)
+    return visits.time_on_site(visits.crew_visits(t["order_resources"], t["service_ends"]))
+
+
+def request_repair_effect(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Outage impact of the equipment of each completed request, before its creation and after its completion."""
+    return repairs.request_repair_effect(_t(spark, base_dir), cfg)
+
+
+def equipment_outage_risk(spark: SparkSession, base_dir: str, model_dir: str | None = None,
+                          cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How likely each equipment is to fail again in the look-back period, by a model trained on earlier failures."""
+    folder = model_dir or scratch_folder(spark, "outage-risk-model")
+    return failures.equipment_outage_risk(_t(spark, base_dir)["outages"], folder, cfg)
+
+
+def equipment_failures_by_period(spark: SparkSession, base_dir: str, out: str | None = None,
+                                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Different equipment that failed in any run of months, per class, from stored monthly summaries."""
+    folder = out or scratch_folder(spark, "monthly-failures")
+    return failures.failures_by_period(failures.store_monthly_failures(_t(spark, base_dir)["outages"], folder, cfg))
+
+
+def outage_bursts_stream(spark: SparkSession, base_dir: str, out: str | None = None, checkpoint: str | None = None,
+                         cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bursts of repeated failures of one equipment, each written once it has ended."""
+    from gridlens.streaming import jobs as S
+    out, checkpoint = _stream_dirs(spark, "outage-bursts-stream", out, checkpoint)
+    return S.outage_bursts_stream(spark, _table_stream(spark, base_dir, "outages"), out, checkpoint, True, cfg)
+
+
+# History and targets ------------------------------------------------------------------------------
+
+def request_group_at_creation(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The group each current request's consumer belonged to when the request was created."""
+    return history.request_group_at_creation(_t(spark, base_dir), cfg)
+
+
+def group_continuity_indices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly hours without supply and interruptions per consumer of each group."""
+    return history.group_continuity_indices(_t(spark, base_dir))
+
+
+def request_sla_breaches(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Current requests per region that are open or were completed later than their target."""
+    return history.request_sla_breaches(_t(spark, base_dir), cfg)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from gridlens.plans import reference_sql as R
+from gridlens.plans import failures, history, repairs, visits
+from gridlens.streaming.jobs import OUTAGE_BURSTS_SQL
 
 
 def oracle_queries() -> dict[str, str]:
@@ -74,4 +76,11 @@ def oracle_queries() -> dict[str, str]:
         "crew_daily_km": R.CREW_DAILY_KM_SQL,
         "status_subtype_counts": R.STATUS_SUBTYPE_COUNTS_SQL,
         "equipment_outage_trend": R.EQUIPMENT_OUTAGE_TREND_SQL,
+        "crew_time_on_site": visits.CREW_TIME_ON_SITE_SQL,
+        "request_repair_effect": repairs.REQUEST_REPAIR_EFFECT_SQL,
+        "equipment_failures_by_period": failures.EQUIPMENT_FAILURES_BY_PERIOD_SQL,
+        "outage_bursts_stream": OUTAGE_BURSTS_SQL,
+        "request_group_at_creation": history.REQUEST_GROUP_AT_CREATION_SQL,
+        "group_continuity_indices": history.GROUP_CONTINUITY_INDICES_SQL,
+        "request_sla_breaches": history.REQUEST_SLA_BREACHES_SQL,
     }

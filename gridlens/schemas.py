@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw inputs and the column order of the outputs."""
+"""Declared schemas of the raw inputs and the column order of the outputs."""
 
 from __future__ import annotations
 
@@ -62,6 +62,16 @@ INPUT_SCHEMAS: dict[str, StructType] = {
 
 INPUT_TABLES: tuple[str, ...] = tuple(INPUT_SCHEMAS)
 
+# Tables that the report doesn't read: crew sign-offs, interruptions per group and completion targets.
+FURTHER_SCHEMAS: dict[str, StructType] = {
+    "service_ends": _schema("request_id long, cpu_code int, order_seq int, crew_id long, service_ended_at ts"),
+    "interruptions": _schema(
+        "interruption_id long, reference_date ts, equipment_id string, restored_at ts, group_id long, consumers long"
+    ),
+    "service_targets": _schema("subtype string, target_hours double"),
+}
+TABLE_SCHEMAS: dict[str, StructType] = INPUT_SCHEMAS | FURTHER_SCHEMAS
+
 ORDER_COLUMNS: tuple[str, ...] = tuple(INPUT_SCHEMAS["service_orders"].fieldNames())
 ORDER_KEY: tuple[str, ...] = ("request_id", "cpu_code", "order_seq")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.schemas import INPUT_SCHEMAS
+from gridlens.schemas import TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Column pruning and filters applied later still reach the Parquet scan.
     """
     df = parquet_scan(spark, table_path(base_dir, name))
-    return df.select(*INPUT_SCHEMAS[name].fieldNames())
+    return df.select(*TABLE_SCHEMAS[name].fieldNames())
 
 
 class Inputs:

@@ -9,14 +9,14 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from gridlens.schemas import INPUT_TABLES
+from gridlens.schemas import TABLE_SCHEMAS
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.schemas import INPUT_SCHEMAS, ORDER_COLUMNS
+from gridlens.schemas import ORDER_COLUMNS, TABLE_SCHEMAS
 
 T0 = dt.datetime(2025, 3, 1, 8, 0, 0)
 
@@ -20,13 +20,13 @@ def order(request_id: int, **kw) -> dict:
 
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    schema = INPUT_SCHEMAS[name]
+    schema = TABLE_SCHEMAS[name]
     cols = schema.fieldNames()
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema)
 
 
 def tables(spark: SparkSession, **rows: list[dict]) -> dict[str, DataFrame]:
-    return {name: frame(spark, name, rows.get(name, [])) for name in INPUT_SCHEMAS}
+    return {name: frame(spark, name, rows.get(name, [])) for name in TABLE_SCHEMAS}
 
 
 def order_tuple(row: dict) -> tuple:
