@@ -1,13 +1,13 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words. A target above the source's own size gives every document
-its certain whole copies; the rest is a sample without replacement in which each document has the
-same inclusion odds as its source needs. Documents are ranked by random odds divided by inclusion
-odds, and the lowest ranks are taken until the target is reached. The randomness is a hash of id and
-text, so reruns agree.
+Each source gets a target number of words. A target above the source's own size gives every document its
+certain whole copies; the rest is a sample without replacement. Longer documents have higher odds of being in it:
+inclusion odds grow in proportion to length and add up to the words still wanted, and documents whose odds
+would reach one are certain too. The others are ranked by random odds divided by inclusion odds, and the lowest
+ranks are taken until the target is reached. The randomness is a hash of id and text, so reruns agree.
 
 Ranks are never sorted per source as a whole: words are summed in narrow bins of rank, and only the
-bin that the target falls into is sorted.
+bin that the target falls into is sorted. What is missing then is filled with the lowest ranks of every length.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from gridlens.session import reliable_checkpoint
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 BINS = 65536
+#: Plans of more sources than this aren't broadcast to the documents.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -53,6 +55,32 @@ def rank_of(odds_of: Column, draw: Column) -> Column:
     return q / (1 + q)
 
 
+def length_class(size: Column) -> Column:
+    """Two classes of length for each doubling."""
+    return F.floor(F.log2(size) * 2)
+
+
+def inclusion_odds(size: Column) -> Column:
+    """The odds of a document to be in its source's sample, given the source's `scale`."""
+    return F.least(F.lit(1.0), F.col("scale") * F.pow(F.lit(2.0), length_class(size) / 2))
+
+
+def odds_scales(sized: DataFrame, wanted: DataFrame) -> DataFrame:
+    """source_key, scale: inclusion odds per length, so that all odds times sizes add up to the words wanted.
+
+    From the longest class on, the first one whose odds stay below one fixes the scale; longer ones are certain.
+    """
+    kind = length_class(F.col("size")).alias("kind")
+    longest = Window.partitionBy("source_key").orderBy(F.desc("kind"))
+    before, onward = (longest.rowsBetween(Window.unboundedPreceding, -1), longest.rowsBetween(0, Window.unboundedFollowing))
+    length = F.pow(F.lit(2.0), F.col("kind") / 2)
+    classes = (sized.where("size > 0").groupBy("source_key", kind).agg(F.sum("size").alias("words")).join(wanted, "source_key")
+               .withColumn("scale", (F.col("wanted") - F.coalesce(F.sum("words").over(before), F.lit(0)))
+                           / F.sum(length * F.col("words")).over(onward)))
+    return classes.where((F.col("scale") > 0) & (F.col("scale") * length <= 1)).groupBy("source_key").agg(
+        F.max_by("scale", "kind").alias("scale"))
+
+
 def drawn(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds source_key (never null), size in words and draw, the hash that stands for chance."""
     return docs.withColumns({
@@ -61,23 +89,47 @@ def drawn(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def ranked(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents with their source's plan, their Pareto rank and its bin; null where only whole copies count."""
-    rank = F.when(F.col("part") > 0, rank_of(F.col("part"), F.col("draw")))
-    return (sized.join(plan, "source_key").withColumn("rank", rank)
+    """The documents with their source's plan, their odds, their Pareto rank and its bin; null where chance plays no part."""
+    rank = F.when((F.col("odds") > 0) & (F.col("odds") < 1), rank_of(F.col("odds"), F.col("draw")))
+    odds = F.when((F.col("size") > 0) & F.col("scale").isNotNull(), inclusion_odds(F.col("size")))
+    return (sized.join(plan, "source_key").withColumn("odds", odds).withColumn("rank", rank)
             .withColumn("bin", F.floor(F.col("rank") * BINS)))
 
 
+def fillers(beyond: DataFrame) -> DataFrame:
+    """source_key, last: the draws of documents beyond the taken ranks that fill what is still missing.
+
+    Of every class of length the lowest rank is a candidate. They are taken by falling size as far as they
+    fit, and one that goes over the target if that comes nearer to it.
+    """
+    near = beyond.where(F.col("size") < 2 * F.col("missing"))
+    best = near.groupBy("source_key", "missing", length_class(F.col("size")), F.col("size") <= F.col("missing")).agg(
+        F.min_by(F.struct("size", "draw"), F.struct("rank", "draw")).alias("one"))
+    candidates = best.groupBy("source_key", "missing").agg(F.reverse(F.sort_array(F.collect_list("one"))).alias("all"))
+    start = F.struct(F.col("missing").cast("double").alias("gap"), F.array().cast("array<bigint>").alias("taken"))
+    fitted = F.aggregate("all", start, lambda s, d: F.when(d["size"] <= s["gap"], F.struct(
+        (s["gap"] - d["size"]).alias("gap"), F.array_append(s["taken"], d["draw"]).alias("taken"))).otherwise(s))
+    over = F.array_min(F.transform(
+        F.filter("all", lambda d: (d["size"] < 2 * F.col("fitted.gap")) & ~F.array_contains("fitted.taken", d["draw"])),
+        lambda d: F.struct(F.abs(d["size"] - F.col("fitted.gap")).alias("off"), d["draw"].alias("draw"))))
+    return candidates.withColumn("fitted", fitted).select("source_key", F.array_compact(
+        F.array_append("fitted.taken", over["draw"])).alias("last"))
+
+
 def sampling_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """How to take each source: `whole` copies of every document, and one more for the lowest ranks.
+    """How to take each source: `whole` copies of every document, and one more for certain ones and the lowest ranks.
 
-    These are all bins below `turn`, inside that bin the ranks up to `inside`, and the document `last`:
-    of those beyond, the one whose size is nearest to what is still missing, if it helps at all.
+    These are all bins below `turn`, inside that bin the ranks up to `inside`, and the documents in `last`.
     """
     totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = (source_targets(totals, weights, most).withColumn("whole", F.floor(ratio))
-            .withColumn("part", ratio - F.col("whole")).withColumn("wanted", F.col("part") * F.col("source_size")))
-    sample = ranked(sized.where("size > 0"), plan.where("part > 0").select("source_key", "part", "wanted"))
+            .withColumn("wanted", (ratio - F.col("whole")) * F.col("source_size")))
+    scales = odds_scales(sized, plan.where("wanted > 0").select("source_key", "wanted"))
+    plan = reliable_checkpoint(plan.join(scales, "source_key", "left"))
+    sample = ranked(sized.where("size > 0"), plan.where("scale > 0").select("source_key", "scale", "wanted"))
+    # Certain documents come before all ranks.
+    sample = sample.withColumns({"bin": F.coalesce("bin", F.lit(-1)), "rank": F.coalesce("rank", F.lit(-1.0))})
     by_bin = Window.partitionBy("source_key").orderBy("bin")
     turn = (sample.groupBy("source_key", "wanted", "bin").agg(F.sum("size").alias("words"))
             .withColumn("up_to", F.sum("words").over(by_bin)).where("up_to > wanted")
@@ -90,10 +142,7 @@ def sampling_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
               .agg(F.max(F.when(F.col("fits"), F.col("rank"))).alias("inside"),
                    F.max("wanted") - F.coalesce(F.max(F.when(F.col("fits"), F.col("up_to"))), F.max("before"))))
     inside = inside.toDF("source_key", "inside", "missing")
-    off = F.abs(F.col("missing") - F.col("size"))
-    last = (beyond.join(inside, "source_key").where((F.col("rank") > F.coalesce("inside", F.lit(-1.0)))
-                                                    & (off < F.col("missing")))
-            .groupBy("source_key").agg(F.min(F.struct(off.alias("off"), "rank", "draw"))["draw"].alias("last")))
+    last = fillers(beyond.join(inside, "source_key").where(F.col("rank") > F.coalesce("inside", F.lit(-2.0))))
     return (plan.join(turn.drop("before"), "source_key", "left").join(inside.drop("missing"), "source_key", "left")
             .join(last, "source_key", "left").drop("source", "wanted"))
 
@@ -109,11 +158,14 @@ def mix_sources(docs: DataFrame, text: str = "text", weights: tuple[float, ...]
     used = docs.select("doc_id", "source", text)
     sized = reliable_checkpoint(drawn(used, text).select("source", "source_key", "size", "draw"))
     plan = reliable_checkpoint(sampling_plan(sized, weights, most))
-    added = ("source_key", "size", "draw", *(c for c in plan.columns if c != "source_key"), "rank", "bin", "copies")
-    more = ((F.col("bin") < F.col("turn")) | (F.col("rank") <= F.col("inside")) | (F.col("draw") == F.col("last")))
+    # Without a broadcast every text would be shuffled by its source.
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+    added = ("source_key", "size", "draw", *(c for c in plan.columns if c != "source_key"), "odds", "rank", "bin", "copies")
+    more = ((F.col("odds") == 1) | (F.col("bin") < F.coalesce("turn", F.lit(BINS + 1))) | (F.col("rank") <= F.col("inside"))
+            | F.array_contains("last", F.col("draw")))
     return (ranked(drawn(docs.drop(*added), text), plan)
             .withColumn("copies", F.col("whole") + F.coalesce(more, F.lit(False)).cast("long"))
-            .drop("source_key", "draw", "whole", "part", "turn", "inside", "last", "rank", "bin"))
+            .drop("source_key", "draw", "whole", "scale", "turn", "inside", "last", "odds", "rank", "bin"))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -55,12 +56,12 @@ def hits(url: str, terms: ahocorasick.Automaton) -> tuple[int, int]:
 
 
 def term_hits(url: Column, strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = SOFT_TERMS) -> Column:
-    """A struct of the numbers of distinct strict and soft terms in each URL, any case."""
+    """A struct of the numbers of distinct strict and soft terms in each URL, any case, percent codes decoded."""
     @F.pandas_udf("strict int, soft int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         terms = automaton(strict, soft)
         for urls in batches:
-            yield pd.DataFrame([hits(u.lower(), terms) if u else (0, 0) for u in urls], columns=["strict", "soft"])
+            yield pd.DataFrame([hits(unquote(u).lower(), terms) if u else (0, 0) for u in urls], columns=["strict", "soft"])
 
     return count(url)
 

@@ -38,6 +38,8 @@ def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors as rows of length one, in double precision."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     x = flat.flatten().to_numpy().astype(np.float64).reshape(len(flat), -1)
+    # The largest component first: the squares of very large or small ones don't fit a double.
+    x = x / np.abs(x).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 

@@ -17,6 +17,7 @@ def test_url_rules_and_terms(spark):
         "http://free-casino.org/": ("free-casino.org", "/", None, "block"),
         "http://essex.org/free": ("essex.org", "/free", None, "allow"),
         "http://click.org/free": ("click.org", "/free", None, "block"),
+        "http://a.org/x%20casino": ("a.org", "/x%20casino", None, "block"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     rows = spark.createDataFrame([(u, "old") for u in cases], "url string, host string")
@@ -53,6 +54,12 @@ def test_near_vectors_match_a_full_comparison(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2001, 2005))
 
 
+def test_very_large_and_small_vectors_link(spark):
+    rows = [(1, [1e200, 2e200], 0), (2, [1e-200, 2e-200], 0), (3, [1.0, 2.0], 0), (4, [-1.0, 2.0], 0)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in found} == {1: 2, 2: 2, 3: 2, 4: 0}
+
+
 def test_links_across_shard_borders_are_found(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD", 40)
     x = np.random.default_rng(5).normal(size=(600, 3))

@@ -12,7 +12,7 @@ from gridlens.llm import passages
 from gridlens.llm.bpe import count_words, decode_ids, default_vocabulary, encode_texts, frequent_words, load_vocabulary
 from gridlens.llm.chat import conversation_digests, format_conversations, parse
 from gridlens.llm.jaccard import similar_documents
-from gridlens.llm.licenses import scan_licenses
+from gridlens.llm.licenses import BETWEEN_WORDS, NOTICES, scan_licenses
 from gridlens.llm.mixing import mix_sources, take_copies
 from gridlens.llm.passages import remove_repeated_passages
 from gridlens.llm.quality import judge_quality
@@ -141,6 +141,24 @@ def test_mix_meets_targets_and_repeats_itself(spark, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_mix_takes_documents_by_their_own_odds(spark):
+    """Longer documents are taken more often, in proportion to their length."""
+    rows = [(i, "w " * [4, 16, 64][i % 3], "a") for i in range(30_000)] + [(-i - 1, "w " * 840, "b") for i in range(1500)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1.0, 8.0))
+    rates = {(r.source, r.size): r.rate for r in mixed.groupBy("source", "size").agg(F.avg("copies").alias("rate")).collect()}
+    target = mixed.where("source = 'a'").first().target
+    scale = target / (10_000 * (4 ** 2 + 16 ** 2 + 64 ** 2))
+    assert 64 * scale < 1 and all(abs(rates["a", n] - n * scale) < 0.02 for n in (4, 16, 64))
+
+
+def test_mix_goes_on_with_documents_that_fit(spark):
+    """One document far beyond the target doesn't keep shorter ones out."""
+    rows = [(0, "w " * 5000, "a"), *((i, "w " * (i * 37 % 300 + 1), "a") for i in range(1, 40)), (50, "w " * 400, "b")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1.0, 3.0))
+    taken = mixed.where("source = 'a'").agg(F.sum(F.col("size") * F.col("copies")), F.first("target")).first()
+    assert abs(taken[0] - taken[1]) < 60
+
+
 def test_mix_of_sources_that_need_only_whole_copies(spark):
     schema = "doc_id long, text string, source string"
     # By weight, "a" would get far more than three times its size; "b" has no words.
@@ -152,12 +170,30 @@ def test_mix_of_sources_that_need_only_whole_copies(spark):
     assert [r.copies for r in alone.collect()] == [1] * 9
 
 
-def test_licence_lines(spark, docs):
-    rows = spark.createDataFrame([(1, "x\nReleased under the MIT License.\n"), (2, "released UNDER the mit licence"),
-                                  (3, "Licensed under CC BY-NC 4.0."), (4, None)], "doc_id long, text string")
-    found = {r.doc_id: [(x.license, x.line) for x in r.licenses] for r in scan_licenses(rows).collect()}
-    assert found == {1: [("MIT", 2)], 2: [], 3: [("CC-BY-NC-4.0", 1)], 4: []}
-    assert scan_licenses(docs).where(F.size("licenses") > 0).count() == 0
+def plain_licences(text: str) -> set[tuple[str, float]]:
+    """The best Dice coefficient of each licence over all windows of its templates' lengths."""
+    best = {}
+    w = re.sub(BETWEEN_WORDS, " ", text.lower()).split()
+    pairs = list(zip(w, w[1:]))
+    for name, wording in NOTICES:
+        t = re.sub(BETWEEN_WORDS, " ", wording.lower()).split()
+        template = set(zip(t, t[1:]))
+        for i in range(len(pairs)):
+            window = set(pairs[i:i + len(t) - 1])
+            best[name] = max(best.get(name, 0), 2 * len(window & template) / (len(window) + len(template)))
+    return {(name, round(dice, 9)) for name, dice in best.items() if dice >= 0.8}
+
+
+def test_licences_in_whole_texts(spark, docs, no_docs):
+    mit = next(wording for name, wording in NOTICES if name == "MIT" and len(wording) > 500)
+    texts = [" ".join(mit.split()), mit.replace(" ", "\n"), f"lead {mit} tail", "The code is released under the MIT License.",
+             "x\nReleased under\nthe MIT License.\n", "released UNDER the mit licence", "Licensed under CC BY-NC 4.0.", None, "", "word",
+             mit.replace("without restriction", "") + " " + "other words of the text " * 50]
+    rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, licenses string")
+    found = {r.doc_id: {(x.license, round(x.dice, 9)) for x in r.licenses} for r in scan_licenses(rows).collect()}
+    assert found == {i: plain_licences(t or "") for i, t in enumerate(texts)}
+    assert all("MIT" in {name for name, _ in found[i]} for i in (0, 1, 2, 3, 4, 10)) and {n for n, _ in found[6]} == {"CC-BY-NC-4.0"}
+    assert scan_licenses(docs).where(F.size("licenses") > 0).count() == 0 and scan_licenses(no_docs).count() == 0
 
 
 def test_chats_read_back_exactly(spark):
