@@ -18,7 +18,7 @@ from gridlens.functions.text import has_prefix, login_number
 from gridlens.operators.filters import since
 from gridlens.operators.joins import left_join
 from gridlens.operators.windows import global_rank, keep_repeated
-from gridlens.plans import enrich, extract, failures, history, incidents, insights, outages, quality, repairs, report, requests, visits
+from gridlens.plans import enrich, extract, failures, history, incidents, insights, interruptions, nearest, outages, quality, repairs, report, requests, visits
 from gridlens.schemas import INPUT_TABLES
 from gridlens.sources.sinks import scratch_folder
 from gridlens.sources.tables import Inputs, parquet_scan, table_path
@@ -351,9 +351,6 @@ def municipality_outage_exposure(spark: SparkSession, base_dir: str, cfg: Report
     return insights.municipality_outage_exposure(_t(spark, base_dir), cfg)
 
 
-
-
-
 def crew_daily_km(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Work rows, orders and kilometres per crew and service day."""
     return insights.crew_daily_km(_t(spark, base_dir), cfg)
@@ -493,3 +490,36 @@ def group_continuity_indices(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_sla_breaches(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current requests per region that are open or were completed later than their target."""
     return history.request_sla_breaches(_t(spark, base_dir), cfg)
+
+
+# Interruptions and places -------------------------------------------------------------------------
+
+def repeated_equipment_requests_by_municipality(spark: SparkSession, base_dir: str,
+                                                cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Equipment named by two or more current requests of one municipality."""
+    return insights.repeated_equipment_by_municipality(_t(spark, base_dir), cfg)
+
+
+def critical_group_causes(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The equipment behind the recent hours without supply of every watched group."""
+    return interruptions.critical_group_causes(_t(spark, base_dir), cfg)
+
+
+def group_critical_days(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Days on which a group had far more interruptions than usual."""
+    return interruptions.group_critical_days(_t(spark, base_dir), cfg)
+
+
+def requests_during_interruptions(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which current requests were made while supply to the consumer's group was interrupted."""
+    return interruptions.requests_during_interruptions(_t(spark, base_dir), cfg)
+
+
+def equipment_failing_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of equipment that often interrupt the same group on the same day."""
+    return interruptions.equipment_failing_together(_t(spark, base_dir)["interruptions"])
+
+
+def nearest_active_pole(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The nearest active pole for consumers that no active pole locates."""
+    return nearest.nearest_active_pole(_t(spark, base_dir), cfg)

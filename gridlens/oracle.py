@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gridlens.plans import reference_sql as R
-from gridlens.plans import failures, history, repairs, visits
+from gridlens.plans import failures, history, interruptions, nearest, repairs, visits
 from gridlens.streaming.jobs import OUTAGE_BURSTS_SQL
 
 
@@ -83,4 +83,10 @@ def oracle_queries() -> dict[str, str]:
         "request_group_at_creation": history.REQUEST_GROUP_AT_CREATION_SQL,
         "group_continuity_indices": history.GROUP_CONTINUITY_INDICES_SQL,
         "request_sla_breaches": history.REQUEST_SLA_BREACHES_SQL,
+        "repeated_equipment_requests_by_municipality": R.REPEATED_EQUIPMENT_BY_MUNICIPALITY_SQL,
+        "critical_group_causes": interruptions.CRITICAL_GROUP_CAUSES_SQL,
+        "group_critical_days": interruptions.GROUP_CRITICAL_DAYS_SQL,
+        "requests_during_interruptions": interruptions.REQUESTS_DURING_INTERRUPTIONS_SQL,
+        "equipment_failing_together": interruptions.EQUIPMENT_FAILING_TOGETHER_SQL,
+        "nearest_active_pole": nearest.NEAREST_ACTIVE_POLE_SQL,
     }

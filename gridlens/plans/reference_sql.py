@@ -468,6 +468,13 @@ FROM (SELECT equipment_id, count(DISTINCT request_id) AS requests
       GROUP BY equipment_id HAVING count(DISTINCT request_id) >= 2) q
 LEFT JOIN ({EQUIPMENT_IMPACT}) i ON i.impact_equipment_id = q.equipment_id
 """
+REPEATED_EQUIPMENT_BY_MUNICIPALITY_SQL = f"""
+SELECT l.municipality, c.equipment_id, count(DISTINCT c.request_id) AS requests
+FROM ({REQUEST_EQUIPMENT_CODES_SQL}) c JOIN ({CURRENT_ORDERS}) o USING (request_id)
+LEFT JOIN localities l ON l.locality_id = o.locality_id
+WHERE c.equipment_id IS NOT NULL
+GROUP BY l.municipality, c.equipment_id HAVING count(DISTINCT c.request_id) >= 2
+"""
 OPEN_REQUEST_BACKLOG_SQL = f"""
 SELECT l.region, o.subtype, count(DISTINCT o.request_id) AS open_requests, min(o.created_at) AS oldest_created_at
 FROM ({CURRENT_ORDERS}) o LEFT JOIN localities l ON l.locality_id = o.locality_id

@@ -38,6 +38,8 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
