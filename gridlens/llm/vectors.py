@@ -7,6 +7,10 @@ finds its surroundings, and the search widens along edges as long as it meets ve
 sample of searches is compared with a full scan of the shard, and where one missed a link the whole
 shard is scanned. All links are verified in double precision.
 
+A large group of near vectors gets one centroid. Vectors within half a link's length of their centroid form its core:
+all of them link with each other, so they are counted and not compared. Only vectors outside a core are indexed;
+the core is compared with those of them that are near enough, in as many tasks as it needs.
+
 Equal vectors are handled once. Centroids are fitted on a bounded sample; all vectors are indexed.
 """
 
@@ -24,6 +28,8 @@ LEAST_COSINE = 0.98
 #: Vectors that the centroids are fitted on, and the number of vectors a shard should hold.
 SAMPLE = 20_000
 SHARD = 2048
+#: Vectors of a core that are compared with the vectors around it in one task.
+CORE = 16_384
 #: Covers rounding where a vector lies as far from a border as a link can reach.
 ROUNDING = 1e-7
 #: Most neighbours of a vector in one shard, and how much shorter a detour must be to replace an edge.
@@ -47,12 +53,28 @@ def fit_centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """Centroids of `x` by k-means from evenly spaced rows."""
     centroids = x[np.linspace(0, len(x) - 1, k).astype(int)].copy()
     for _ in range(rounds):
-        nearest = (x @ centroids.T - (centroids ** 2).sum(1) / 2).argmax(1)
+        norms = (centroids ** 2).sum(1) / 2
+        nearest = np.concatenate([(x[i:i + BLOCK] @ centroids.T - norms).argmax(1) for i in range(0, len(x), BLOCK)])
         for c in np.unique(nearest):
             centroids[c] = x[nearest == c].mean(0)
     return centroids
 
 
+def unite_near_groups(x: np.ndarray, centroids: np.ndarray, reach: float) -> np.ndarray:
+    """The centroids, with only one left in each group of near vectors that would fill more than a shard."""
+    centroids = centroids.copy()
+    held = sum(((((c := x[i:i + BLOCK]) ** 2).sum(1)[:, None] + (centroids ** 2).sum(1) - 2 * c @ centroids.T)
+                <= reach ** 2 / 4).sum(0) for i in range(0, len(x), BLOCK))
+    united = np.zeros(len(centroids), bool)
+    for i in np.argsort(-held, kind="stable")[:(held * len(centroids) > len(x)).sum()]:
+        if not united[i]:
+            near = ((centroids - centroids[i]) ** 2).sum(1) <= reach ** 2
+            near[i] = False
+            united |= near
+            centroids[i] = x[((x - centroids[i]) ** 2).sum(1) <= reach ** 2].mean(0)
+    return centroids[~united]
+
+
 def pruned_graph(x: np.ndarray) -> np.ndarray:
     """For each row up to DEGREE neighbours (-1: none), none of them much nearer to another one.
 
@@ -141,6 +163,29 @@ def link_shard(x: np.ndarray, graph: np.ndarray, home: np.ndarray, copies: np.nd
     return links, component
 
 
+def link_length(least: float) -> float:
+    """How far apart linked vectors of length one can be."""
+    return max(0.0, 2 - 2 * least) ** 0.5
+
+
+def compare_core(least: float):
+    """A part of a core and all vectors around it -> their links with each other, copies counted."""
+    def compare(table: pa.Table) -> pa.Table:
+        core, home = (table.column(c).to_numpy() for c in ("core", "home"))
+        x, copies = unit_rows(table.column("embedding")), table.column("copies").to_numpy()
+        inner, outer = np.flatnonzero(core), np.flatnonzero(~core)
+        n, linked = np.zeros(len(x), np.int64), core.copy()
+        for rows in (inner[i:i + BLOCK] for i in range(0, len(inner), BLOCK)):
+            near = x[rows] @ x[outer].T >= least
+            n[rows] = near @ copies[outer]
+            n[outer] += copies[rows] @ near
+            linked[outer] |= near.any(0)
+        # Vectors from other shards are counted there.
+        n[~home] = 0
+        return pa.table({"rep": table.column("rep"), "n": n, "near": table.column("first")}).filter(pa.array(linked))
+    return compare
+
+
 def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """n_links, component_id and kept for every row of vec_id, embedding and label.
 
@@ -160,7 +205,8 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         found = kinds.select("label", "embedding", "rep", F.lit(0).cast("long").alias("n"), F.col("rep").alias("root"))
     else:
         x = unit_rows(sample.column("embedding"))
-        found = shard_links(kinds, fit_centroids(x, min(-(-rows // SHARD), len(x))), least)
+        centroids = fit_centroids(x, min(-(-rows // SHARD), len(x)))
+        found = shard_links(kinds, unite_near_groups(x, centroids, link_length(least)), least)
     own = usable.join(found, ["label", "embedding"]).select("vec_id", "n", "root").distinct()
     return (vectors.select("vec_id").join(own, "vec_id", "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
@@ -171,8 +217,8 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
 def shard_links(kinds: DataFrame, centroids: np.ndarray, least: float) -> DataFrame:
     """label, embedding, rep, n (linked vectors) and root (smallest rep of the component) of distinct vectors."""
     centroids = kinds.sparkSession.sparkContext.broadcast(centroids)
-    # Linked vectors lie at most this far apart, so a vector also goes to every shard with a border in that reach.
-    reach = max(0.0, 2 - 2 * least) ** 0.5
+    # A vector also goes to every shard with a border in this reach.
+    reach = link_length(least)
 
     def place(batches):
         c = centroids.value
@@ -182,9 +228,11 @@ def shard_links(kinds: DataFrame, centroids: np.ndarray, least: float) -> DataFr
             home = far.argmin(1)
             gaps = np.sqrt(np.maximum(norms[home][:, None] + norms - 2 * c[home] @ c.T, 0))
             row, shard = np.nonzero(far - far.min(1, keepdims=True) <= reach * gaps + ROUNDING)
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(shard), pa.array(home[row] == shard)],
-                                             [*batch.schema.names, "shard", "home"])
+            taken, own = batch.take(pa.array(row)), home[row] == shard
+            away = np.sqrt(np.maximum(1 + 2 * far[row, shard], 0))
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, *map(pa.array, (shard, own, own & (away <= reach / 2 - ROUNDING), away <= 1.5 * reach + ROUNDING))],
+                [*batch.schema.names, "shard", "home", "core", "around"])
 
     def build(table: pa.Table) -> pa.Table:
         rep = table.column("rep").to_numpy()
@@ -213,13 +261,24 @@ def shard_links(kinds: DataFrame, centroids: np.ndarray, least: float) -> DataFr
         return pa.table({"rep": rep, "n": n, "near": rep[component]})
 
     kind = kinds.schema["label"].dataType.simpleString()
-    placed = reliable_checkpoint(kinds.mapInArrow(
-        place, f"label {kind}, embedding array<double>, rep long, copies long, shard long, home boolean"))
-    edges = (placed.groupBy("label", "shard").applyInArrow(build, "rep long, edges array<long>").groupBy("rep")
+    placed = reliable_checkpoint(kinds.mapInArrow(place, f"label {kind}, embedding array<double>, rep long, copies long, "
+                                                         "shard long, home boolean, core boolean, around boolean"))
+    rest = placed.where("not core").drop("core", "around")
+    edges = (rest.groupBy("label", "shard").applyInArrow(build, "rep long, edges array<long>").groupBy("rep")
              .agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")))
-    links = reliable_checkpoint(placed.join(edges, "rep").groupBy("label", "shard")
-                                .applyInArrow(find, "rep long, n long, near long"))
+    links = "rep long, n long, near long"
+    searched = rest.join(edges, "rep").groupBy("label", "shard").applyInArrow(find, links)
+    cores = placed.where("around").groupBy("label", "shard").agg(
+        F.sum(F.when(F.col("core"), F.col("copies"))).alias("members"), F.min(F.when(F.col("core"), F.col("rep"))).alias("first"),
+        F.ceil(F.count_if("core") / CORE).alias("parts"), F.count_if(~F.col("core")).alias("others")).where("parts > 0")
+    near = placed.where("around").join(cores, ["label", "shard"])
+    within = near.where("core").select("rep", (F.col("members") - F.col("copies")).alias("n"), F.col("first").alias("near"))
+    part = F.when(F.col("core"), F.array(F.pmod(F.xxhash64("rep"), "parts"))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    across = (near.where("others > 0").withColumn("part", F.explode(part)).groupBy("label", "shard", "part")
+              .applyInArrow(compare_core(least), links))
+    links = reliable_checkpoint(searched.union(within).union(across))
     roots = connected_components(links.select("rep", "near")).toDF("rep", "root")
-    counted = links.where("n >= 0").select("rep", "n").join(roots, "rep", "left")
+    counted = links.groupBy("rep").agg(F.sum(F.greatest("n", F.lit(0))).alias("n")).join(roots, "rep", "left")
     return kinds.join(counted, "rep").select("label", "embedding", "rep", (F.col("n") + F.col("copies") - 1).alias("n"),
                                              F.coalesce("root", "rep").alias("root"))

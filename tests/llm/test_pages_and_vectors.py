@@ -54,6 +54,38 @@ def test_near_vectors_match_a_full_comparison(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2001, 2005))
 
 
+def components(linked: np.ndarray) -> list[int]:
+    """The smallest row reachable from each row of a link matrix."""
+    root = np.arange(len(linked))
+    while True:
+        least = np.where(linked, root, len(root)).min(1)
+        if (least == root).all():
+            return root.tolist()
+        root = least
+
+
+def test_a_large_near_group_is_counted_and_not_spread(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 100)
+    monkeypatch.setattr(vectors, "CORE", 150)
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=16)
+    centre /= np.linalg.norm(centre)
+    # Made up for the test: a hot group with a few vectors at its edge, and unrelated ones.
+    noise = np.concatenate([np.full(700, 0.012), np.linspace(0.02, 0.09, 120)])[:, None]
+    x = np.concatenate([centre + rng.normal(size=(820, 16)) * noise, rng.normal(size=(400, 16))])
+    x = np.concatenate([x, x[:3]])[rng.permutation(1223)]
+    frame = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(x)], "vec_id long, embedding array<double>, label string")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    found = near_vectors(frame).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == (linked.sum(1) - 1).tolist()
+    assert [r.component_id for r in found] == components(linked)
+    reach = vectors.link_length(0.98)
+    centroids = vectors.unite_near_groups(unit, vectors.fit_centroids(unit, 13), reach)
+    assert (((centroids - centre) ** 2).sum(1) < reach ** 2).sum() == 1
+    assert near_vectors(frame.limit(0)).count() == 0
+
+
 def test_very_large_and_small_vectors_link(spark):
     rows = [(1, [1e200, 2e200], 0), (2, [1e-200, 2e-200], 0), (3, [1.0, 2.0], 0), (4, [-1.0, 2.0], 0)]
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
