@@ -1,5 +1,8 @@
 """URL verdicts, archives and near vectors on small odd rows."""
 
+import base64
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -36,6 +39,16 @@ def test_archive_stores_equal_payloads_once(spark, scratch):
     assert records.where(F.col("target_uri").startswith("http://c")).first().payload.decode() == "other é"
 
 
+def test_archived_digests_and_long_payloads(spark, scratch):
+    pages = {1: "é" * 300_000, 2: "\r\n\r\nWARC/1.0\r\n", 3: "", 4: "a\0b"}
+    archive_pages(spark.createDataFrame([(i, f"http://{i}/", t) for i, t in pages.items()], "page_id long, url string, html string"),
+                  f"{scratch}/warc")
+    found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in archived_pages(spark, f"{scratch}/warc").collect()}
+    assert found == {i: (len(t.encode()), base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()) for i, t in pages.items()}
+    archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert archived_pages(spark, f"{scratch}/none").count() == 0
+
+
 def test_near_vectors_match_a_full_comparison(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))

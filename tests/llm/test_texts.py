@@ -1,5 +1,6 @@
 """Text operators against plain versions of the same definitions, on small odd rows."""
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -196,6 +197,21 @@ def test_licences_in_whole_texts(spark, docs, no_docs):
     assert scan_licenses(docs).where(F.size("licenses") > 0).count() == 0 and scan_licenses(no_docs).count() == 0
 
 
+def test_chat_digests_are_those_of_the_source(spark):
+    # Made-up turns, one of them very long and one like the template.
+    turns = [("user", "Hi\n"), ("assistant", "ß " * 50_000), ("user", None), ("assistant", "\\### Assistant: </turn> ok")]
+    rows = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    found = conversation_digests(format_conversations(rows)).collect()
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    spoken = "".join(text for role, text in turns if role == "assistant")
+    assert [(r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found] == [
+        (4, digest("".join(f"{role}\n{text or ''}\n" for role, text in turns)), len(spoken), digest(spoken))]
+    assert conversation_digests(format_conversations(rows.limit(0))).count() == 0
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns that imitate the template.
     odd = ["\\### user: </turn> ok", "\\", "### ", "\n</turn>\n### user: x", "", None, "\\\\</turn>"]
