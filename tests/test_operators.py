@@ -5,6 +5,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridlens.operators import global_rank, keep_repeated, latest_per_key, membership_flag
 from gridlens.plans.extract import latest_orders
@@ -114,3 +115,17 @@ def test_lookups_preserve_row_count(spark, codes, facts):
     assert all((r["net_ci"] is None) == (r["equipment_id"] is None) for r in out.collect())
     members = spark.createDataFrame([(e,) for e, _, _ in facts], "m string")
     assert membership_flag(req, "equipment_id", members, "m", "f").count() == len(codes)
+
+
+def test_rows_of_a_busy_key_are_dealt_over_tasks(spark, split_joins):
+    from gridlens.operators.joins import busy_keys, left_join, skew_safe_left_join
+
+    left = spark.range(4000).selectExpr("id", "CASE WHEN id % 4 > 0 THEN 7 WHEN id % 8 > 0 THEN id END AS k")
+    dim = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d")], "rk long, v string")
+    busy = busy_keys(left, "k", 100)
+    assert [tuple(r) for r in busy.collect()] == [(7, 30)]
+    joined = skew_safe_left_join(left, dim, "k", "rk", busy)
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(
+        map(tuple, left_join(left, dim, [("k", "rk")]).collect()), key=str)
+    rows = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in rows) < 3000
