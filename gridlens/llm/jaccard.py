@@ -33,6 +33,8 @@ CELL_BITS = 20
 #: One pivot more is visited for so many n-grams, and sets that share too few are pruned so many times.
 EXTRA = 20
 PRUNINGS = 2
+#: Up to so many sets, the visitors of a pivot are told apart pair by pair.
+PAIRED = 64
 
 
 def tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +104,7 @@ def visit_pivots(size: int, percent: int, counts):
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in small_batches(batches, "text"):
-            pivots, sets, needs = [], [], []
+            pivots, sets, sizes = [], [], []
             for own, rarest in shingle_sets(batch.column("text"), size, counts.value):
                 if not len(own) or (key := set_key(own)[0]) in seen:
                     continue
@@ -110,33 +112,55 @@ def visit_pivots(size: int, percent: int, counts):
                 need = 1 + len(own) // EXTRA
                 pivots.append(own[np.lexsort((own, rarest))[:len(own) - -(-percent * len(own) // 100) + need]])
                 sets.append(key)
-                needs.append(need)
+                sizes.append(len(own))
             if pivots:
                 n = [*map(len, pivots)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(pivots).view(np.int64)),
                      pa.array(np.repeat(np.array(sets, np.uint64).view(np.int64), n)),
-                     pa.array(np.repeat(np.array(needs, np.int32), n))], ["pivot", "set_a", "need"])
+                     pa.array(np.repeat(np.array(sizes, np.int32), n))], ["pivot", "set_a", "size"])
     return visit
 
 
 def shared_pivots(visits: DataFrame) -> DataFrame:
-    """The visits to pivots that several sets visit, with the smallest of these sets as `first`."""
+    """The visits to pivots that several sets visit, with the smallest of these sets and their number."""
     region = Window.partitionBy("pivot")
-    return (visits.withColumns({"first": F.min("set_a").over(region), "last": F.max("set_a").over(region)})
+    return (visits.withColumns({"first": F.min("set_a").over(region), "last": F.max("set_a").over(region),
+                                "visitors": F.count("*").over(region)})
             .where("first < last").drop("last"))
 
 
-def candidate_groups(visits: DataFrame) -> DataFrame:
+def possible_links(shared: DataFrame, percent: int) -> DataFrame:
+    """a, b: sets that may be within reach of each other, or meet at a pivot with many visitors.
+
+    All sets visit their pivots in one order. Of two sets, take the one whose pivots end first: what both
+    share is among the pivots they have in common or among its n-grams that are not pivots. Texts that have
+    only a passage in common mostly share too little for that, so they don't tie their groups together.
+    """
+    crowded = shared.where(F.col("visitors") > PAIRED).select(F.col("set_a").alias("a"), F.col("first").alias("b"))
+    visitors = F.sort_array(F.collect_list(F.struct("set_a", "size")))
+    meetings = (shared.where(F.col("visitors") <= PAIRED).groupBy("pivot").agg(visitors.alias("sets"))
+                .groupBy("sets").agg(F.count("*").alias("pivots")))
+    pairs = (meetings.select("sets", "pivots", F.posexplode("sets").alias("at", "x"))
+             .select("pivots", "x", F.explode(F.slice("sets", F.col("at") + 2, PAIRED)).alias("y"))
+             .groupBy("x", "y").agg(F.sum("pivots").alias("common")))
+    others = [F.expr(f"({percent} * {s}.size + 99) div 100 - 1 - {s}.size div {EXTRA}") for s in "xy"]
+    near = ((100 + percent) * (F.col("common") + F.greatest(*others)) >= percent * (F.col("x.size") + F.col("y.size")))
+    alike = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    return crowded.union(pairs.where(near & alike).select("x.set_a", "y.set_a"))
+
+
+def candidate_groups(visits: DataFrame, percent: int) -> DataFrame:
     """set_a, region: the sets that may have others within reach, in groups that no link crosses.
 
     Sets that share too few pivots are left out, which leaves others with too few in turn.
     """
-    shared = reliable_checkpoint(shared_pivots(visits).distinct())
+    shared = reliable_checkpoint(shared_pivots(visits).select("pivot", "set_a", "size").distinct())
     for _ in range(PRUNINGS):
-        enough = shared.groupBy("set_a", "need").count().where("count >= need").select("set_a")
-        shared = reliable_checkpoint(shared_pivots(shared.drop("first").join(enough, "set_a", "left_semi")))
-    return connected_components(shared.select("set_a", "first")).toDF("set_a", "region")
+        enough = shared.groupBy("set_a", "size").count().where(f"count > size div {EXTRA}").select("set_a")
+        shared = reliable_checkpoint(shared_pivots(
+            shared.select("pivot", "set_a", "size").join(enough, "set_a", "left_semi")))
+    return connected_components(possible_links(shared, percent)).toDF("set_a", "region")
 
 
 def link_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -204,8 +228,8 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = SHINGLE,
     kind = docs.schema["doc_id"].dataType.simpleString()
     counts = spark.sparkContext.broadcast(word_counts(texts.select("text")))
     visits = texts.where("doc_id is not null").select("text").mapInArrow(
-        visit_pivots(size, percent, counts), "pivot long, set_a long, need int")
-    groups = candidate_groups(visits)
+        visit_pivots(size, percent, counts), "pivot long, set_a long, size int")
+    groups = candidate_groups(visits, percent)
     sketches = reliable_checkpoint(texts.mapInArrow(
         sketch_texts(size), f"doc_id {kind}, text_key {TEXT_KEY}, n_shingles long, set_a long, set_b long"))
     sets = (sketches.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b")

@@ -2,14 +2,16 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.llm import passages
+from gridlens.llm import jaccard, passages
 from gridlens.llm.bpe import count_words, decode_ids, default_vocabulary, encode_texts, frequent_words, load_vocabulary
 from gridlens.llm.chat import conversation_digests, format_conversations, parse
 from gridlens.llm.jaccard import similar_documents
@@ -223,3 +225,37 @@ def test_chats_read_back_exactly(spark):
     assert [t.role for t in found[2].turns] == ["a: b\n%", ""] and not found[2].escaped
     digests = {r.conv_id: r for r in conversation_digests(formatted).collect()}
     assert digests[1].loss_chars == sum(len(t or "") for t in odd) and digests[2].loss_chars == 0
+
+
+def chained_texts(spark, n: int):
+    """Made-up texts of 200 words; each shares one passage with the text before it and one with the next."""
+    def words(label, count):
+        return [f"{label}w{k}" for k in range(count)]
+    return spark.createDataFrame([(i, " ".join(words(f"p{i}", 45) + words(f"own{i}", 110) + words(f"p{i + 1}", 45)))
+                                  for i in range(n)], "doc_id long, text string")
+
+
+def test_shared_passages_do_not_tie_unlike_texts_into_one_group(spark):
+    counts = spark.sparkContext.broadcast(np.zeros(1 << jaccard.CELL_BITS, np.uint32))
+    texts = chained_texts(spark, 60)
+    texts = texts.union(texts.where("doc_id < 2").selectExpr("doc_id + 100", "text || ' more'"))
+    visits = texts.select("text").mapInArrow(jaccard.visit_pivots(5, 75, counts), "pivot long, set_a long, size int")
+    groups = jaccard.candidate_groups(visits, 75).groupBy("region").count().collect()
+    assert sorted(r["count"] for r in groups) == [2, 2]
+
+
+def test_near_copies_equal_a_full_comparison(spark):
+    rnd, texts = random.Random(5), []
+    for _ in range(12):
+        base = [f"v{rnd.randrange(400)}" for _ in range(rnd.choice([3, 8, 30, 90, 200]))]
+        for _ in range(12):
+            texts.append(" ".join(f"z{rnd.randrange(99)}" if rnd.random() < 0.02 else w for w in base))
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(similar_documents(docs).select("doc_id", "component_id").collect()) == dict(enumerate(component))
