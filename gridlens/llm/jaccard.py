@@ -131,23 +131,31 @@ def shared_pivots(visits: DataFrame) -> DataFrame:
 
 
 def possible_links(shared: DataFrame, percent: int) -> DataFrame:
-    """a, b: sets that may be within reach of each other, or meet at a pivot with many visitors.
+    """a, b: sets that may be within reach of each other, or meet at many pivots with many visitors each.
 
     All sets visit their pivots in one order. Of two sets, take the one whose pivots end first: what both
     share is among the pivots they have in common or among its n-grams that are not pivots. Texts that have
     only a passage in common mostly share too little for that, so they don't tie their groups together.
+
+    At a pivot with many visitors pairs aren't counted. Two sets within reach that meet at other pivots too
+    are found there, as if they also met at all crowded pivots that both can have. Those that meet nowhere
+    else have enough crowded pivots each to be within reach by these alone; only such sets are tied there.
     """
-    crowded = shared.where(F.col("visitors") > PAIRED).select(F.col("set_a").alias("a"), F.col("first").alias("b"))
-    visitors = F.sort_array(F.collect_list(F.struct("set_a", "size")))
-    meetings = (shared.where(F.col("visitors") <= PAIRED).groupBy("pivot").agg(visitors.alias("sets"))
-                .groupBy("sets").agg(F.count("*").alias("pivots")))
+    busy = shared.where(F.col("visitors") > PAIRED)
+    crowds = busy.groupBy("set_a").agg(F.count("*").cast("int").alias("crowded"))
+    packed = (busy.join(crowds, "set_a").where(f"crowded > size div {EXTRA}")
+              .select(F.col("set_a").alias("a"), F.min("set_a").over(Window.partitionBy("pivot")).alias("b")))
+    visitors = F.sort_array(F.collect_list(F.struct("set_a", "size", F.coalesce("crowded", F.lit(0)).alias("crowded"))))
+    meetings = (shared.where(F.col("visitors") <= PAIRED).join(crowds, "set_a", "left")
+                .groupBy("pivot").agg(visitors.alias("sets")).groupBy("sets").agg(F.count("*").alias("pivots")))
     pairs = (meetings.select("sets", "pivots", F.posexplode("sets").alias("at", "x"))
              .select("pivots", "x", F.explode(F.slice("sets", F.col("at") + 2, PAIRED)).alias("y"))
              .groupBy("x", "y").agg(F.sum("pivots").alias("common")))
+    common = F.col("common") + F.least("x.crowded", "y.crowded")
     others = [F.expr(f"({percent} * {s}.size + 99) div 100 - 1 - {s}.size div {EXTRA}") for s in "xy"]
-    near = ((100 + percent) * (F.col("common") + F.greatest(*others)) >= percent * (F.col("x.size") + F.col("y.size")))
+    near = (100 + percent) * (common + F.greatest(*others)) >= percent * (F.col("x.size") + F.col("y.size"))
     alike = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
-    return crowded.union(pairs.where(near & alike).select("x.set_a", "y.set_a"))
+    return packed.union(pairs.where(near & alike).select("x.set_a", "y.set_a"))
 
 
 def candidate_groups(visits: DataFrame, percent: int) -> DataFrame:

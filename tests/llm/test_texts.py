@@ -244,7 +244,21 @@ def test_shared_passages_do_not_tie_unlike_texts_into_one_group(spark):
     assert sorted(r["count"] for r in groups) == [2, 2]
 
 
-def test_near_copies_equal_a_full_comparison(spark):
+def test_a_line_that_many_texts_share_does_not_tie_them_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PAIRED", 8)
+    counts = spark.sparkContext.broadcast(np.zeros(1 << jaccard.CELL_BITS, np.uint32))
+    line = " ".join(f"line{k}" for k in range(20))
+    texts = chained_texts(spark, 60).select("doc_id", F.concat("text", F.lit(f" {line}")).alias("text"))
+    texts = texts.union(texts.where("doc_id < 2").selectExpr("doc_id + 100", "text || ' more'"))
+    visits = texts.select("text").mapInArrow(jaccard.visit_pivots(5, 75, counts), "pivot long, set_a long, size int")
+    assert visits.groupBy("pivot").count().where("count > 8").count() > 0
+    groups = jaccard.candidate_groups(visits, 75).groupBy("region").count().collect()
+    assert sorted(r["count"] for r in groups) == [2, 2]
+
+
+@pytest.mark.parametrize("paired", [jaccard.PAIRED, 3])
+def test_near_copies_equal_a_full_comparison(spark, monkeypatch, paired):
+    monkeypatch.setattr(jaccard, "PAIRED", paired)
     rnd, texts = random.Random(5), []
     for _ in range(12):
         base = [f"v{rnd.randrange(400)}" for _ in range(rnd.choice([3, 8, 30, 90, 200]))]
