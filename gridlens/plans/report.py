@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from gridlens.config import DEFAULT_CONFIG, ReportConfig
-from gridlens.operators.windows import keep_repeated, latest_per_key
+from gridlens.operators.windows import keep_repeated
 from gridlens.plans.enrich import (
     classify_requests,
     flag_critical_groups,
@@ -15,7 +15,7 @@ from gridlens.plans.enrich import (
     label_users,
     tag_equipment,
 )
-from gridlens.plans.extract import EXTRACT_PRIORITY, request_candidates
+from gridlens.plans.extract import gathered_orders, latest_request_rows
 from gridlens.plans.outages import attach_outage_impact, equipment_impact
 from gridlens.schemas import REPEATED_COLUMNS, REPORT_COLUMNS
 
@@ -25,13 +25,13 @@ def enriched_requests(t: Mapping[str, DataFrame], cfg: ReportConfig = DEFAULT_CO
 
     UTM coordinates are still present; both published tables branch from this plan.
     """
-    # The equipment code and its impact depend only on the description, so they are attached to
-    # the candidate rows before the latest row per request is picked. The remaining lookups are
-    # small and broadcast, so the output keeps the request-id partitioning of that window and the
-    # final distinct needs no shuffle of its own.
-    df = tag_equipment(request_candidates(t, cfg), cfg)
+    # The equipment code and its impact depend only on the description, so they are attached to the
+    # gathered orders before the latest row per request is picked. The remaining lookups are small and
+    # broadcast, so the output keeps the request-id partitioning of that step and the final distinct
+    # needs no shuffle of its own.
+    df = tag_equipment(gathered_orders(t, cfg), cfg)
     df = attach_outage_impact(df, equipment_impact(t["outages"], cfg))
-    df = latest_per_key(df, ["request_id"], EXTRACT_PRIORITY)
+    df = latest_request_rows(df, t, cfg, ["equipment_id", "net_ci"])
     df = label_users(df, t["employees"], cfg)
     df = flag_critical_groups(df, t["watch_list"], cfg)
     df = classify_requests(df, cfg)

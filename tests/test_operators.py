@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridlens.operators import global_rank, keep_repeated, latest_per_key, membership_flag
+from gridlens.operators.windows import latest_ties_per_key
 from gridlens.plans.extract import latest_orders
 from tests.builders import T0, frame, order, order_tuple
 
@@ -83,6 +84,12 @@ def test_latest_per_key_generic(spark):
     assert got == [(1, 3), (2, None)]
 
 
+def test_rows_that_tie_for_the_latest_all_stay(spark):
+    df = spark.createDataFrame([(1, 3, "a"), (1, 3, "b"), (1, 2, "c"), (1, None, "d"), (2, None, "e"), (None, 1, "f")],
+                               "k int, v int, w string")
+    assert sorted(r["w"] for r in latest_ties_per_key(df, ["k"], ["v"]).collect()) == ["a", "b", "e", "f"]
+
+
 def test_order_tuple_helper():
     assert order_tuple(order(5))[0] == 5
 

@@ -49,6 +49,13 @@ def test_report_distinct_reuses_the_request_partitioning(spark, data_dir):
     assert not any("latitude" in keys for keys in exchanges)
 
 
+def test_texts_of_codes_and_localities_are_never_shuffled(spark, data_dir):
+    lines = plan_text(jobs.request_extract(spark, f"{data_dir}/sf0.001")).splitlines()
+    lookups = [i for i, line in enumerate(lines) if "Join [locality_id" in line or "Join [status_type" in line]
+    assert len(lookups) == 2
+    assert not any("Exchange hashpartitioning" in line for line in lines[:max(lookups)])
+
+
 def test_hot_equipment_and_consumers_are_split(spark, data_dir, split_joins):
     notes = spark.read.parquet(f"{data_dir}/sf0.1/order_notes.parquet").repartition(8)
     hot = notes.withColumn("equipment_id", F.when(F.pmod("request_id", F.lit(3)) > 0, "81234ABCDE").otherwise(
